@@ -215,3 +215,23 @@ ipca_return_points = _dataset("ipca_return_points")
 market_index_long = _dataset("market_index_long")
 risk_return_points = _dataset("risk_return_points")
 top_return_risk = _dataset("top_return_risk")
+
+
+# ------------------------------------------------------------------ data quality
+def fund_report_validation(spark, base_dir):
+    from fundlake.plans import quality
+    return quality.fund_report_validation(read_raw(spark, base_dir, "fund_reports"))
+
+
+def ledger_validation(spark, base_dir):
+    from fundlake.plans import quality
+    return quality.ledger_validation(read_raw(spark, base_dir, "ledger_transactions"),
+                                     read_raw(spark, base_dir, "ledger_funds"),
+                                     read_raw(spark, base_dir, "ledger_customers"))
+
+
+def mart_reconciliation(spark, base_dir):
+    from fundlake.plans import quality
+    m = _model(spark, base_dir)
+    return quality.mart_reconciliation(m.fact_transactions, m.gold_internal_flows_monthly,
+                                       m.gold_investor_profile_fund_type, m.gold_city_investment)
