@@ -72,7 +72,7 @@ def latest_fund_month(public_monthly: DataFrame, period: Period) -> DataFrame:
 
 
 def overview_kpis(public_monthly: DataFrame | None, internal_flows: DataFrame | None,
-                  period: Period) -> DataFrame:
+                  period: Period, spark=None) -> DataFrame:
     """One row: latest total net worth, ledger flow totals, mean monthly return, and labels.
 
     The three sources are stacked into one union and aggregated once, so the
@@ -90,7 +90,9 @@ def overview_kpis(public_monthly: DataFrame | None, internal_flows: DataFrame |
                              F.col("redemptions").alias("red"),
                              F.col("net_flow_amount").alias("net")))
     if not parts:
-        raise ValueError("the overview needs at least one mart")
+        if spark is None:
+            raise ValueError("the overview needs a mart or a session")
+        parts.append(spark.createDataFrame([], "nw double"))
     stacked = union_by_name(parts)
     for c in ["nw", "app", "red", "net", "ret"]:
         if c not in stacked.columns:
@@ -222,7 +224,7 @@ def top_return_risk(risk_return: DataFrame, k: int = 15) -> DataFrame:
                     "avg_daily_volatility", "last_net_worth", "return_risk_ratio"))
 
 
-def dashboard_datasets(marts: dict[str, DataFrame | None], period: Period
+def dashboard_datasets(marts: dict[str, DataFrame | None], period: Period, spark=None
                        ) -> dict[str, DataFrame | None]:
     """All thirteen datasets for one period; a dataset whose mart is absent is ``None``."""
     pm = marts.get("gold_public_funds_monthly")
@@ -237,8 +239,8 @@ def dashboard_datasets(marts: dict[str, DataFrame | None], period: Period
         return None if frame is None else build(frame)
 
     return {
-        "overview_kpis": overview_kpis(pm, fl, period) if (pm is not None or fl is not None)
-        else None,
+        "overview_kpis": overview_kpis(pm, fl, period, spark)
+        if (pm is not None or fl is not None or spark is not None) else None,
         "top_funds_net_worth_series": need(pm, lambda d: top_funds_net_worth_series(d, period)),
         "top_accumulated_return": need(rr, top_accumulated_return),
         "monthly_flows_long": need(fl, lambda d: monthly_flows_long(d, period)),

@@ -50,6 +50,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """Like :func:`checkpoint_root`, but a local-mode session without the setting gets a
+    fresh folder of its own (tests and single-machine runs).  A cluster session
+    must name its shared folder."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    import tempfile
+    path = tempfile.mkdtemp(prefix="fundlake-")
+    spark.conf.set("spark.checkpoint.dir", path)
+    spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
+def new_run_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run's outputs below the shared checkpoint folder."""
+    import uuid
+    return join_path(ensure_checkpoint_root(spark), "fundlake", purpose, uuid.uuid4().hex[:12])
+
+
 def stage_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet under ``path`` and read it back.
 
