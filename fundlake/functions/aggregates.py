@@ -29,6 +29,26 @@ def last_non_null(value: Column | str, order: Column | str) -> Column:
     return F.max_by(v, F.when(v.isNotNull(), o))
 
 
+# Bits for the sequence number inside a packed (date, sequence) ordering key.
+SEQUENCE_BITS = 41
+
+
+def date_sequence_key(date: Column | str, seq: Column | str) -> Column:
+    """One ``bigint`` that orders rows by (date, seq), for ``max_by``/``min_by``.
+
+    A struct ordering would also work but forces sort-based aggregation; a
+    fixed-width key keeps hash aggregation with map-side partial results.
+    ``seq`` must lie in [0, 2^41) (about 2.2e12 lines); anything else stops the
+    query with an error instead of mis-ordering.  Dates within +-11,000 years of
+    1970 fit.
+    """
+    s = _col(seq).cast("long")
+    limit = F.lit(1 << SEQUENCE_BITS)
+    packed = F.unix_date(_col(date)).cast("long") * limit + s
+    return F.when((s >= F.lit(0)) & (s < limit), packed).otherwise(
+        F.raise_error(F.lit("sequence number out of range for the ordering key")))
+
+
 def compound_return(r: Column | str) -> Column:
     """Product of (1 + r) over non-NULL r, minus 1; NULL when there is none."""
     return F.product(F.lit(1.0) + _col(r)) - F.lit(1.0)

@@ -15,7 +15,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlake.functions.aggregates import compound_return, last_non_null, sum_or_zero
+from fundlake.functions.aggregates import (
+    compound_return,
+    date_sequence_key,
+    last_non_null,
+    sum_or_zero,
+)
 from fundlake.functions.calendar import date_key, month_start
 from fundlake.functions.parsing import (
     parse_iso_date,
@@ -116,7 +121,7 @@ def fund_monthly_measures(daily: DataFrame) -> DataFrame:
     aggregates are partial aggregations, so a fund holding many lines is
     reduced on the map side.
     """
-    order = F.struct("date", "line_no")
+    order = date_sequence_key("date", "line_no")
     return (daily.groupBy("fund_cnpj", "month_start").agg(
         last_non_null("net_worth", order).alias("net_worth"),
         sum_or_zero("daily_application").alias("monthly_application"),

@@ -17,6 +17,7 @@ from fundlake.plans import funds as fp
 from fundlake.plans import ledger as lp
 from fundlake.plans import markets as mp
 from fundlake.plans import marts as mt
+from fundlake.session import ensure_checkpoint_root
 from fundlake.sources.tables import RawTables
 
 SILVER_TABLES = ["silver_internal_customers", "silver_internal_accounts",
@@ -39,11 +40,15 @@ class Model:
 
     ``funds`` optionally restricts public reports and registry to chosen fund
     ids (a DataFrame with a ``fund_cnpj`` column, broadcast into semi-joins).
+    With ``checkpoint_facts`` the monthly fund fact is checkpointed to the
+    folder named by ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, start_year: int = 2021,
-                 end_year: int = 2026, funds: DataFrame | None = None):
+                 end_year: int = 2026, funds: DataFrame | None = None,
+                 checkpoint_facts: bool = True):
         self.spark = spark
+        self.checkpoint_facts = checkpoint_facts
         self.raw = RawTables(spark, base_dir)
         self.start_year, self.end_year = start_year, end_year
         self.funds = funds
@@ -116,7 +121,13 @@ class Model:
 
     @cached_property
     def fact_public_fund_monthly(self) -> DataFrame:
-        return fp.fact_public_fund_monthly(self.silver_fund_daily, self.silver_registry)
+        # One row per fund and month, reused by every public mart and answer:
+        # checkpointed to the shared folder so the daily chain runs once.
+        fact = fp.fact_public_fund_monthly(self.silver_fund_daily, self.silver_registry)
+        if self.checkpoint_facts:
+            ensure_checkpoint_root(self.spark)
+            fact = fact.checkpoint(eager=True)
+        return fact
 
     # ---------------------------------------------------------- macro and market
     @cached_property
