@@ -1,5 +1,12 @@
 """Readers of the landed raw tables and files, and writers of the layers."""
 
+from fundlake.sources.files import (
+    prices_from_wide,
+    scan_registry_csv,
+    scan_report_files,
+    scan_series_json,
+)
 from fundlake.sources.tables import RawTables, read_raw
 
-__all__ = ["RawTables", "read_raw"]
+__all__ = ["RawTables", "prices_from_wide", "read_raw", "scan_registry_csv",
+           "scan_report_files", "scan_series_json"]
