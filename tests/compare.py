@@ -14,7 +14,10 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
-        return v.date().isoformat() if v == pd.Timestamp(v).normalize() else str(v)
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.date().isoformat() if ts == ts.normalize() else ts.isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
     if hasattr(v, "item"):
@@ -23,8 +26,13 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if x is None else
-                 (1, f"{x:.4f}" if isinstance(x, float) else str(x)) for x in row)
+    def one(x):
+        if x is None:
+            return (0, "")
+        if isinstance(x, (int, float)) and not isinstance(x, bool):
+            return (1, f"{float(x):.4f}")
+        return (1, str(x))
+    return tuple(one(x) for x in row)
 
 
 def _same(a, b) -> bool:
