@@ -1,0 +1,149 @@
+"""Seeded generation of a sample ledger (customers, accounts, transactions) on Spark.
+
+Every random draw is a uniform in (0, 1) hashed from (seed, tag, row id), so a
+row's values do not depend on partitioning or on the number of tasks, and
+tables of any size are generated in parallel.  Foreign keys are drawn
+uniformly and resolved with joins on the drawn key.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The manager's default product catalogue: key, name, type, risk bucket, ticker.
+DEFAULT_FUNDS = [
+    ("RF_CONSERVADOR", "Fundo Renda Fixa Conservador", "Renda Fixa", "Baixo", None),
+    ("MULTI_MACRO", "Fundo Multimercado Macro", "Multimercado", "Medio", None),
+    ("ACOES_BRASIL", "Fundo Acoes Brasil", "Acoes", "Alto", None),
+    ("IMOB_FII", "Fundo Imobiliario BCRI11", "FII", "Medio-alto", "BCRI11.SA"),
+]
+# City and state pairs drawn uniformly for customers.
+CITIES = [("Sao Paulo", "SP"), ("Rio de Janeiro", "RJ"), ("Belo Horizonte", "MG"),
+          ("Curitiba", "PR"), ("Porto Alegre", "RS"), ("Salvador", "BA"), ("Recife", "PE"),
+          ("Goiania", "GO"), ("Brasilia", "DF"), ("Fortaleza", "CE"), ("Vitoria", "ES")]
+# Investor profiles and their shares.
+PROFILES = [("Conservador", 0.42), ("Moderado", 0.38), ("Arrojado", 0.20)]
+CHANNELS = ["App", "Assessoria", "Agencia", "Web"]
+# Fund shares per profile, in catalogue order; any other profile uses the last row.
+FUND_WEIGHTS = {
+    "Conservador": [0.58, 0.24, 0.06, 0.12],
+    "Moderado": [0.30, 0.36, 0.14, 0.20],
+    None: [0.14, 0.30, 0.34, 0.22],
+}
+APPLICATION_SHARE = 0.66
+AMOUNT_LOG_MEAN, AMOUNT_LOG_SD = 8.45, 0.85
+REDEMPTION_SCALE = (0.45, 0.95)
+
+
+def fund_catalog(spark: SparkSession) -> DataFrame:
+    """The default four-product catalogue (callers may pass their own)."""
+    return spark.createDataFrame(
+        DEFAULT_FUNDS, "fund_key string, fund_name string, fund_type string, "
+                       "risk_bucket string, ticker string")
+
+
+def uniform(seed: int, tag: str, row_id: Column) -> Column:
+    """Uniform in (0, 1) from the first 32 bits of md5("seed:tag:id")."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(tag), row_id.cast("string")))
+    bits = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double")
+    return (bits + F.lit(0.5)) / F.lit(float(1 << 32))
+
+
+def _pick(values: list, u: Column) -> Column:
+    """Element of ``values`` chosen uniformly by ``u``."""
+    arr = F.array(*[F.lit(v) for v in values])
+    return F.element_at(arr, (F.floor(u * F.lit(len(values))) + F.lit(1)).cast("int"))
+
+
+def _weighted(labels: list, weights: list[float], u: Column) -> Column:
+    """Label chosen by ``u`` against the cumulative weights, in list order."""
+    out, acc = F.lit(labels[-1]), 0.0
+    expr = None
+    for label, w in zip(labels, weights):
+        acc += w
+        cond = u < F.lit(acc)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr.otherwise(out)
+
+
+def _day_between(start: Column, end: Column, u: Column) -> Column:
+    span = F.datediff(end, start) + F.lit(1)
+    return F.date_add(start, F.floor(u * span).cast("int"))
+
+
+def generate_customers(spark: SparkSession, n: int, seed: int = 20261, start_year: int = 2021,
+                       end_year: int = 2026, as_of: _dt.date = _dt.date(2026, 6, 30)
+                       ) -> DataFrame:
+    """Customers 1..n: city, profile, birth date (age 18-78 at ``as_of``), signup date."""
+    i = F.col("id")
+    city = _pick([c for c, _ in CITIES], uniform(seed, "city", i))
+    ages = F.floor(uniform(seed, "age", i) * F.lit(61)) + F.lit(18)
+    birth = F.date_sub(F.add_months(F.lit(as_of), (-ages * 12).cast("int")),
+                       F.floor(uniform(seed, "birthday", i) * F.lit(365)).cast("int"))
+    signup = _day_between(F.lit(_dt.date(start_year - 2, 1, 1)), F.lit(_dt.date(end_year, 12, 31)),
+                          uniform(seed, "signup", i))
+    states = F.create_map(*[x for c, s in CITIES for x in (F.lit(c), F.lit(s))])
+    return (spark.range(1, n + 1).select(
+        i.alias("customer_id"), F.concat(F.lit("Cliente "), i.cast("string")).alias("customer_name"),
+        _weighted([p for p, _ in PROFILES], [w for _, w in PROFILES],
+                  uniform(seed, "profile", i)).alias("investor_profile"),
+        city.alias("city"), states[city].alias("state"),
+        birth.alias("birth_date"), signup.alias("signup_date")))
+
+
+def generate_accounts(customers: DataFrame, n: int, seed: int = 20261, end_year: int = 2026
+                      ) -> DataFrame:
+    """Accounts 1..n with a uniformly drawn owner, opened between its signup and the period end."""
+    spark = customers.sparkSession
+    n_customers = customers.count()
+    i = F.col("id")
+    drawn = spark.range(1, n + 1).select(
+        i.alias("account_id"),
+        (F.floor(uniform(seed, "owner", i) * F.lit(n_customers)) + F.lit(1)).cast("long")
+        .alias("customer_id"),
+        uniform(seed, "opened", i).alias("_u_open"),
+        _pick(CHANNELS, uniform(seed, "channel", i)).alias("channel"))
+    owners = customers.select("customer_id", "signup_date")
+    return (drawn.join(owners, "customer_id", "inner").select(
+        "account_id", "customer_id",
+        _day_between(F.col("signup_date"), F.lit(_dt.date(end_year, 12, 31)), F.col("_u_open"))
+        .alias("account_open_date"), "channel"))
+
+
+def generate_transactions(accounts: DataFrame, customers: DataFrame, funds: DataFrame, n: int,
+                          seed: int = 20261, start_year: int = 2021, end_year: int = 2026
+                          ) -> DataFrame:
+    """Transactions 1..n: uniform account and its owner, fund by the owner's profile,
+    66% subscriptions, lognormal amounts (redemptions scaled down), uniform date."""
+    spark = accounts.sparkSession
+    n_accounts = accounts.count()
+    keys = [r[0] for r in funds.select("fund_key").limit(len(DEFAULT_FUNDS)).collect()]
+    i = F.col("id")
+    z = F.sqrt(F.lit(-2.0) * F.log(uniform(seed, "amount1", i))) * F.cos(
+        F.lit(2 * 3.141592653589793) * uniform(seed, "amount2", i))
+    base = F.bround(F.exp(F.lit(AMOUNT_LOG_MEAN) + F.lit(AMOUNT_LOG_SD) * z), 2)
+    lo, hi = REDEMPTION_SCALE
+    scale = F.lit(lo) + F.lit(hi - lo) * uniform(seed, "scale", i)
+    is_app = uniform(seed, "type", i) < F.lit(APPLICATION_SHARE)
+    drawn = spark.range(1, n + 1).select(
+        i.alias("transaction_id"),
+        (F.floor(uniform(seed, "account", i) * F.lit(n_accounts)) + F.lit(1)).cast("long")
+        .alias("account_id"),
+        uniform(seed, "fund", i).alias("_u_fund"),
+        F.when(is_app, F.lit("Aplicacao")).otherwise(F.lit("Resgate")).alias("transaction_type"),
+        F.when(is_app, base).otherwise(F.bround(base * scale, 2)).alias("amount"),
+        _day_between(F.lit(_dt.date(start_year, 1, 1)), F.lit(_dt.date(end_year, 12, 31)),
+                     uniform(seed, "date", i)).alias("transaction_date"))
+    owners = accounts.select("account_id", "customer_id").join(
+        customers.select("customer_id", "investor_profile"), "customer_id", "left")
+    joined = drawn.join(owners, "account_id", "inner")
+    profile = F.col("investor_profile")
+    fund = _weighted(keys, FUND_WEIGHTS[None], F.col("_u_fund"))
+    for name in ["Moderado", "Conservador"]:
+        fund = F.when(profile == F.lit(name),
+                      _weighted(keys, FUND_WEIGHTS[name], F.col("_u_fund"))).otherwise(fund)
+    return joined.select("transaction_id", "account_id", "customer_id", fund.alias("fund_key"),
+                         "transaction_date", "transaction_type", "amount")

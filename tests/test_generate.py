@@ -1,0 +1,36 @@
+"""The seeded sample ledger: keys, shares and independence from partitioning."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from fundlake.plans import generate as g
+
+
+def _build(spark, parts):
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    customers = g.generate_customers(spark, 900).repartition(parts)
+    accounts = g.generate_accounts(customers, 1100)
+    tx = g.generate_transactions(accounts, customers, g.fund_catalog(spark), 14000)
+    return customers, accounts, tx
+
+
+def test_keys_and_shares(spark):
+    customers, accounts, tx = _build(spark, 8)
+    assert customers.count() == 900 and accounts.count() == 1100 and tx.count() == 14000
+    assert accounts.join(customers, "customer_id", "left_anti").count() == 0
+    assert tx.join(accounts, ["account_id", "customer_id"], "left_anti").count() == 0
+    share = tx.agg(F.avg((F.col("transaction_type") == "Aplicacao").cast("double"))).first()[0]
+    assert abs(share - 0.66) < 0.02
+    cons = customers.agg(F.avg((F.col("investor_profile") == "Conservador").cast("double")))
+    assert abs(cons.first()[0] - 0.42) < 0.05
+    late = accounts.join(customers, "customer_id").where(
+        F.col("account_open_date") < F.col("signup_date")).count()
+    assert late == 0
+
+
+def test_same_rows_at_any_partition_count(spark):
+    a = sorted(map(tuple, _build(spark, 3)[2].collect()))
+    b = sorted(map(tuple, _build(spark, 11)[2].collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert a == b
