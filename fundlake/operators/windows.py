@@ -20,8 +20,8 @@ def ordered_return(df: DataFrame, entity: str, date_col: str, seq_col: str,
     works inside each (entity, date) segment, step two carries the last value of
     every earlier segment forward over a table with one row per entity and
     date, whose size per entity is bounded by the calendar rather than by the
-    data volume.  Both joins and aggregates reuse the (entity, date)
-    partitioning of step one.
+    data volume.  The per-day table is a partial aggregation of the input, and
+    the join back uses the (entity, date) partitioning of step one.
     """
     day = Window.partitionBy(entity, date_col).orderBy(seq_col)
     upto_here = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -29,8 +29,11 @@ def ordered_return(df: DataFrame, entity: str, date_col: str, seq_col: str,
              .withColumn("_carry_local", F.last(value_col, ignorenulls=True).over(upto_here))
              .withColumn("_prev_local", F.lag("_carry_local").over(day)))
 
-    days = local.groupBy(entity, date_col).agg(
-        F.max_by("_carry_local", F.col(seq_col)).alias("_day_last"))
+    # Last non-NULL value of each (entity, date), reduced on the map side, so this
+    # branch shuffles at most one row per entity and day from each task.
+    value = F.col(value_col)
+    days = df.groupBy(entity, date_col).agg(
+        F.max_by(value, F.when(value.isNotNull(), F.col(seq_col))).alias("_day_last"))
     before = (Window.partitionBy(entity).orderBy(date_col)
               .rowsBetween(Window.unboundedPreceding, -1))
     days = days.select(entity, date_col,

@@ -12,7 +12,22 @@ from fundlake.session import join_path
 
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``base_dir/name.parquet`` with its declared schema."""
-    return spark.read.schema(RAW[name]).parquet(join_path(base_dir, f"{name}.parquet"))
+    df = spark.read.schema(RAW[name]).parquet(join_path(base_dir, f"{name}.parquet"))
+    return spread_scan(df)
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Text parsing is the costly per-row work of the silver layer and runs in
+    the scan's tasks.  A table stored as a few unsplittable files would parse
+    in a few tasks; a round-robin repartition to the default parallelism then
+    lets every core parse.  Scans that already split widely are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 @dataclass
