@@ -11,6 +11,7 @@ import pytest
 from fundlake import jobs
 from fundlake.plans import (
     analyses_sql,
+    batch_sql,
     dashboard_sql,
     funds_sql,
     ledger_sql,
@@ -72,6 +73,12 @@ CASES = [
     (jobs.fund_report_validation, quality_sql.FUND_REPORT_VALIDATION_SQL),
     (jobs.ledger_validation, quality_sql.LEDGER_VALIDATION_SQL),
     (jobs.mart_reconciliation, quality_sql.MART_RECONCILIATION_SQL),
+    (jobs.report_month_coverage, batch_sql.REPORT_MONTH_COVERAGE_SQL),
+    (jobs.ledger_batch_run, batch_sql.LEDGER_BATCH_RUN_SQL),
+    (jobs.medallion_batch_run, batch_sql.MEDALLION_BATCH_RUN_SQL),
+    (jobs.mart_refresh, batch_sql.MART_REFRESH_SQL),
+    (jobs.load_warehouse, batch_sql.LOAD_WAREHOUSE_SQL),
+    (jobs.dashboard_refresh, batch_sql.DASHBOARD_REFRESH_SQL),
 ]
 
 
