@@ -63,8 +63,13 @@ def ensure_checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     import tempfile
     path = tempfile.mkdtemp(prefix="fundlake-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
+    try:
+        spark.conf.set("spark.checkpoint.dir", path)
+    except Exception:
+        # Some deployments reject changing core settings at run time; the
+        # context's checkpoint folder above is what checkpoints use.
+        pass
     return path
 
 
