@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,8 +68,3 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     value_cols = [c for c in df.columns if c != key]
     picked = df.groupBy(key).agg(F.max_by(F.struct(*value_cols), F.col(order_col)).alias("_row"))
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
-
-
-def rank_desc(order: Column, *ties: Column) -> list[Column]:
-    """Descending order with NULLs last and explicit ascending tie-breakers."""
-    return [order.desc_nulls_last(), *[t.asc_nulls_last() for t in ties]]

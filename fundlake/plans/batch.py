@@ -30,7 +30,6 @@ from fundlake.schemas import MARTS
 from fundlake.session import join_path
 from fundlake.sources.sinks import (
     load_warehouse,
-    read_layer_table,
     read_mart,
     write_layer,
     write_table,
@@ -197,8 +196,3 @@ def dashboard_refresh(spark: SparkSession, out_dir: str, warehouse_url: str | No
         path = write_table(df, join_path(out_dir, name))
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "dataset string, row_count bigint").orderBy("dataset")
-
-
-def reload_gold(spark: SparkSession, gold_dir: str, names: list[str]) -> dict[str, DataFrame]:
-    """Gold tables previously written below ``gold_dir``."""
-    return {n: read_layer_table(spark, gold_dir, n) for n in names}

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlake.operators.relational import conform_schema
@@ -124,12 +123,3 @@ def read_mart(spark: SparkSession, name: str, warehouse_url: str | None = None,
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
     return spark.createDataFrame([], schema), "missing"
-
-
-def count_rows(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count()
-
-
-def summary_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small report table (one row per written table or dataset)."""
-    return spark.createDataFrame(rows, schema).orderBy(F.col(schema.split()[0]))
