@@ -20,6 +20,7 @@ from fundlake.plans import funds as fp
 from fundlake.plans import ledger as lp
 from fundlake.plans import markets as mp
 from fundlake.plans import marts as mt
+from fundlake.plans import quality as qp
 from fundlake.plans.model import (
     GOLD_TABLES,
     LEDGER_GOLD_TABLES,
@@ -100,7 +101,7 @@ def mart_refresh(spark: SparkSession, gold: dict[str, DataFrame], gold_dir: str)
 
 def medallion_run(spark: SparkSession, raw_dir: str, out_root: str,
                   warehouse_url: str | None, config: RunConfig = RunConfig()) -> DataFrame:
-    """The whole job: bronze ledger copy, chosen funds, silver, gold, marts, warehouse.
+    """The whole job: quarantine, bronze ledger copy, chosen funds, silver, gold, marts, warehouse.
 
     With ``skip_public`` only the ledger tables are built (4 silver, 7 gold).
     Returns one row per written silver and gold table with its row count.
@@ -110,6 +111,14 @@ def medallion_run(spark: SparkSession, raw_dir: str, out_root: str,
     silver_dir = join_path(out_root, "silver")
     gold_dir = join_path(out_root, "gold")
 
+    # Rows that the silver layer drops are kept aside with their reason.
+    quarantine_dir = join_path(out_root, "quarantine")
+    write_table(qp.ledger_quarantine(raw.ledger_transactions),
+                join_path(quarantine_dir, "ledger_transactions"), partition_by=["reason"])
+    if not config.skip_public:
+        write_table(fp.quarantined_report_lines(raw.fund_reports),
+                    join_path(quarantine_dir, "fund_reports"), partition_by=["reason"])
+
     bronze = _write_and_reload(spark, {
         "internal_customers": raw.ledger_customers, "internal_accounts": raw.ledger_accounts,
         "internal_funds": raw.ledger_funds, "internal_transactions": raw.ledger_transactions,

@@ -46,7 +46,7 @@ def recompute_from(store: DataFrame, touched: DataFrame) -> DataFrame:
     share value before ``from_month`` enters as a seed row that precedes every
     real row and is dropped afterwards.
     """
-    keyed = store.join(F.broadcast(touched), "fund_cnpj", "inner")
+    keyed = store.join(touched, "fund_cnpj", "inner")
     recent = keyed.where(month_start("date") >= F.col("from_month")).drop("from_month")
     history = keyed.where(month_start("date") < F.col("from_month"))
     seeds = (history.groupBy("fund_cnpj")
@@ -74,7 +74,7 @@ def update_fund_monthly(batch: DataFrame, batch_id: int, store_dir: str, output_
     rebuilt = rebuilt.select(*FACT_COLUMNS)
     if batch_id > 0:
         previous = spark.read.parquet(version_path(output_dir, batch_id - 1))
-        kept = (previous.join(F.broadcast(touched), "fund_cnpj", "left")
+        kept = (previous.join(touched, "fund_cnpj", "left")
                 .where(F.col("from_month").isNull() | (F.col("month_start") < F.col("from_month")))
                 .select(*FACT_COLUMNS))
         rebuilt = kept.unionByName(rebuilt)

@@ -37,6 +37,22 @@ def test_medallion_run_is_repeatable(spark, scratch_dir):
     assert warehouse.count() == first["gold_risk_return"]
 
 
+def test_medallion_quarantines_dropped_rows(spark, scratch_dir):
+    base = data_dir("odd")
+    out = os.path.join(scratch_dir, "lake")
+    batch.medallion_run(spark, base, out, None, batch.RunConfig(max_public_funds=2))
+    q_tx = spark.read.parquet(join_path(out, "quarantine", "ledger_transactions"))
+    raw_tx = spark.read.parquet(join_path(base, "ledger_transactions.parquet"))
+    silver_tx = spark.read.parquet(join_path(out, "silver", "silver_internal_transactions"))
+    assert q_tx.count() + silver_tx.count() == raw_tx.count()
+    assert {r.reason for r in q_tx.select("reason").distinct().collect()} <= {"bad_date",
+                                                                           "null_fund"}
+    q_rep = spark.read.parquet(join_path(out, "quarantine", "fund_reports"))
+    raw_rep = spark.read.parquet(join_path(base, "fund_reports.parquet"))
+    from fundlake.plans import funds as fp
+    assert q_rep.count() + fp.ingest_fund_reports(raw_rep).count() == raw_rep.count()
+
+
 def test_medallion_restricts_public_tables_to_chosen_funds(spark, scratch_dir):
     base = data_dir("sf0.001")
     out = os.path.join(scratch_dir, "lake")
