@@ -35,6 +35,7 @@ from fundlake.sources.sinks import (
     write_layer,
     write_table,
 )
+from fundlake.sources.files import scan_report_files
 from fundlake.sources.tables import RawTables
 
 LAYER_SUMMARY = "layer string, table_name string, row_count bigint"
@@ -61,6 +62,25 @@ def _counts(layer: str, tables: dict[str, DataFrame], order: list[str]) -> list[
     return [(layer, name, tables[name].count()) for name in order if name in tables]
 
 
+def ingest_reports(spark: SparkSession, out_path: str, landed_dir: str | None = None,
+                   archive_dir: str | None = None, funds=None) -> DataFrame:
+    """Type every report line and write it as a table partitioned by report month.
+
+    Lines come from monthly archives or CSV files (``archive_dir``) or from the
+    landed raw table (``landed_dir``); ``funds`` optionally keeps only some ids.
+    Returns the written table.
+    """
+    if archive_dir:
+        raw = scan_report_files(spark, archive_dir)
+    elif landed_dir:
+        raw = RawTables(spark, landed_dir).fund_reports
+    else:
+        raise ValueError("give archive_dir or landed_dir")
+    typed = fp.ingest_fund_reports(raw, funds).withColumn("report_month", fp.report_month())
+    write_table(typed, out_path, partition_by=["report_month"])
+    return spark.read.parquet(out_path)
+
+
 def build_marts(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Every mart whose inputs are among the gold tables given.
 

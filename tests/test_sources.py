@@ -56,6 +56,21 @@ def test_report_archives_with_two_layouts(spark, scratch_dir):
     assert [round(r.daily_return, 6) for r in daily[1:]] == [0.1, 0.0, 0.1]
 
 
+def test_ingest_job_partitions_by_report_month(spark, scratch_dir):
+    from fundlake.plans.batch import ingest_reports
+    header = ["CNPJ_FUNDO", "DT_COMPTC", "VL_QUOTA"]
+    for month in ["202101", "202102"]:
+        _write_zip(os.path.join(scratch_dir, f"inf_diario_fi_{month}.zip"),
+                   f"inf_diario_fi_{month}.csv", header,
+                   [["10.000.000/0001-00", f"{month[:4]}-{month[4:]}-05", "1,5"],
+                    ["", f"{month[:4]}-{month[4:]}-06", "1,5"]])
+    out = os.path.join(scratch_dir, "typed")
+    typed = ingest_reports(spark, out, archive_dir=scratch_dir)
+    months = sorted(d for d in os.listdir(out) if d.startswith("report_month="))
+    assert months == ["report_month=202101", "report_month=202102"]
+    assert typed.count() == 2
+
+
 def test_registry_csv_keeps_file_order(spark, scratch_dir):
     path = os.path.join(scratch_dir, "cad_fi.csv")
     header = ["TP_FUNDO", "CNPJ_FUNDO", "DENOM_SOCIAL", "DT_REG", "DT_CONST", "CD_CVM",
