@@ -49,7 +49,7 @@ def test_report_archives_with_two_layouts(spark, scratch_dir):
     assert rows[("inf_diario_fi_202401.csv", "2024-01-02")].cnpj_fundo_classe == \
         "10.000.000/0001-00"
     assert rows[("inf_diario_fi_202401.csv", "2024-01-02")].vl_quota == "1,65"
-    assert rows[("inf_diario_fi_202401.csv", "2024-01-03")].vl_quota == ""
+    assert rows[("inf_diario_fi_202401.csv", "2024-01-03")].vl_quota is None
     assert rows[("inf_diario_fi_202402.csv", "2024-02-01")].id_subclasse == "SC1"
     daily = funds.silver_fund_daily(funds.ingest_fund_reports(raw)).orderBy("date").collect()
     assert [r.daily_return for r in daily][0] is None
