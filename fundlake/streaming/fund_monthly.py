@@ -5,17 +5,19 @@ earlier days.  A late line changes its own month and, because daily returns
 run in (date, line_no) order, the next return of its fund.  Each micro-batch
 therefore:
 
-1. types the new lines and appends them to a line store (one folder per batch,
-   replaced if the batch is replayed);
+1. types the new lines and writes them to a line store, one folder per batch,
+   partitioned by month (replaced if the batch is replayed);
 2. finds, per fund in the batch, the first month it touches;
-3. recomputes daily returns only from that month on, seeding the scan with the
-   fund's last carried share value before that month, and rebuilds those fund
-   months;
-4. writes a new version of the output: the previous version without the
-   recomputed fund months, plus the new ones.
-
-Versions are numbered by batch id, so the previous version of batch ``n`` is
-``n - 1`` and a replayed batch rewrites the same version.
+3. reads from the store only the months from the earliest touched month on
+   (partition pruning), seeds each touched fund's return scan with its last
+   carried share value before its first touched month, taken from a small
+   per-(fund, month) carry table, and rebuilds those fund months;
+4. writes new versions of the output and of the carry table: the previous
+   version without the rebuilt fund months, plus the rebuilt ones.
+
+The work of a batch grows with the months it touches, not with the length of
+the stream.  Versions are numbered by batch id, so the previous version of
+batch ``n`` is ``n - 1`` and a replayed batch rewrites the same version.
 """
 
 from __future__ import annotations
@@ -33,68 +35,108 @@ from fundlake.session import join_path
 FACT_COLUMNS = ["fund_cnpj", "month_start", "net_worth", "monthly_application",
                 "monthly_redemption", "monthly_net_flow", "quota_holders", "monthly_return",
                 "volatility", "public_fund_name"]
+CARRY_COLUMNS = ["fund_cnpj", "month_start", "last_share_value"]
+FACT_SCHEMA = ("fund_cnpj string, month_start date, net_worth double, "
+               "monthly_application double, monthly_redemption double, monthly_net_flow double, "
+               "quota_holders bigint, monthly_return double, volatility double, "
+               "public_fund_name string")
+CARRY_SCHEMA = "fund_cnpj string, month_start date, last_share_value double"
 
 
-def version_path(output_dir: str, version: int) -> str:
-    return join_path(output_dir, f"version={version}")
+def version_path(root: str, version: int) -> str:
+    return join_path(root, f"version={version}")
 
 
-def recompute_from(store: DataFrame, touched: DataFrame) -> DataFrame:
-    """Daily rows of the touched funds from their first touched month on, with returns.
+def month_carry(daily: DataFrame) -> DataFrame:
+    """Per fund and month: the last non-NULL share value in (date, line_no) order."""
+    value = F.col("share_value")
+    return (daily.groupBy("fund_cnpj", "month_start")
+            .agg(F.max_by(value, F.when(value.isNotNull(), date_sequence_key("date", "line_no")))
+                 .alias("last_share_value")))
 
-    ``touched`` has one row per fund: (fund_cnpj, from_month).  The carried
-    share value before ``from_month`` enters as a seed row that precedes every
-    real row and is dropped afterwards.
-    """
-    keyed = store.join(touched, "fund_cnpj", "inner")
-    recent = keyed.where(month_start("date") >= F.col("from_month")).drop("from_month")
-    history = keyed.where(month_start("date") < F.col("from_month"))
-    seeds = (history.groupBy("fund_cnpj")
-             .agg(F.max_by("share_value", F.when(F.col("share_value").isNotNull(),
-                                                 date_sequence_key("date", "line_no")))
-                  .alias("share_value"),
-                  F.max("from_month").alias("from_month"))
-             .select("fund_cnpj", F.date_sub("from_month", 1).alias("date"), "share_value",
-                     F.lit(-1).cast("long").alias("line_no")))
-    rows = fp.silver_fund_daily(recent.unionByName(seeds, allowMissingColumns=True))
-    return rows.where(F.col("line_no") >= 0)
-
-
-def update_fund_monthly(batch: DataFrame, batch_id: int, store_dir: str, output_dir: str,
+
+def seeds_from_carry(carry: DataFrame | None, touched: DataFrame) -> DataFrame | None:
+    """One seed row per touched fund: its last carried share value before ``from_month``."""
+    if carry is None:
+        return None
+    before = (carry.join(touched, "fund_cnpj", "inner")
+              .where((F.col("month_start") < F.col("from_month"))
+                     & F.col("last_share_value").isNotNull()))
+    return (before.groupBy("fund_cnpj")
+            .agg(F.max_by("last_share_value", F.col("month_start")).alias("share_value"),
+                 F.max("from_month").alias("from_month"))
+            .select("fund_cnpj", F.date_sub("from_month", 1).alias("date"), "share_value",
+                    F.lit(-1).cast("long").alias("line_no")))
+
+
+def recompute_from(recent: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    """Daily rows with returns; seed rows precede every real row and are dropped afterwards."""
+    rows = recent if seeds is None else recent.unionByName(seeds, allowMissingColumns=True)
+    return fp.silver_fund_daily(rows).where(F.col("line_no") >= 0)
+
+
+def _replace_touched(previous: DataFrame, touched: DataFrame, rebuilt: DataFrame,
+                     columns: list[str]) -> DataFrame:
+    kept = (previous.join(touched, "fund_cnpj", "left")
+            .where(F.col("from_month").isNull() | (F.col("month_start") < F.col("from_month")))
+            .select(*columns))
+    return kept.unionByName(rebuilt.select(*columns))
+
+
+def update_fund_monthly(batch: DataFrame, batch_id: int, state_dir: str, output_dir: str,
                         registry: DataFrame) -> None:
     """Fold one micro-batch of raw report lines into the monthly fact (one new version)."""
     spark = batch.sparkSession
-    typed = fp.ingest_fund_reports(batch)
-    typed.write.mode("overwrite").parquet(join_path(store_dir, f"batch={batch_id}"))
-    store = (spark.read.parquet(store_dir).where(F.col("batch") <= F.lit(batch_id))
-             .drop("batch"))
+    store_dir = join_path(state_dir, "lines")
+    carry_dir = join_path(state_dir, "carry")
+    typed = fp.ingest_fund_reports(batch).withColumn("month_start", month_start("date"))
+    typed.write.mode("overwrite").partitionBy("month_start").parquet(
+        join_path(store_dir, f"batch={batch_id}"))
     new_lines = spark.read.parquet(join_path(store_dir, f"batch={batch_id}"))
-    touched = new_lines.groupBy("fund_cnpj").agg(F.min(month_start("date")).alias("from_month"))
-    rebuilt = fp.fact_public_fund_monthly(recompute_from(store, touched), registry)
-    rebuilt = rebuilt.select(*FACT_COLUMNS)
+    touched = new_lines.groupBy("fund_cnpj").agg(F.min("month_start").alias("from_month"))
+    earliest = touched.agg(F.min("from_month")).first()[0]
+    if earliest is None:
+        # Nothing usable arrived: the new versions equal the previous ones.
+        for root, schema in ((output_dir, FACT_SCHEMA), (carry_dir, CARRY_SCHEMA)):
+            same = (spark.read.parquet(version_path(root, batch_id - 1)) if batch_id > 0
+                    else spark.createDataFrame([], schema))
+            same.write.mode("overwrite").parquet(version_path(root, batch_id))
+        return
+    recent = (spark.read.parquet(store_dir)
+              .where((F.col("batch") <= F.lit(batch_id))
+                     & (F.col("month_start") >= F.lit(earliest)))
+              .join(touched, "fund_cnpj", "inner")
+              .where(F.col("month_start") >= F.col("from_month"))
+              .drop("batch", "from_month", "month_start"))
+    carry_prev = (spark.read.parquet(version_path(carry_dir, batch_id - 1))
+                  if batch_id > 0 else None)
+    daily = recompute_from(recent, seeds_from_carry(carry_prev, touched))
+    rebuilt = fp.fact_public_fund_monthly(daily, registry)
+    carry_new = month_carry(daily)
     if batch_id > 0:
         previous = spark.read.parquet(version_path(output_dir, batch_id - 1))
-        kept = (previous.join(touched, "fund_cnpj", "left")
-                .where(F.col("from_month").isNull() | (F.col("month_start") < F.col("from_month")))
-                .select(*FACT_COLUMNS))
-        rebuilt = kept.unionByName(rebuilt)
-    rebuilt.write.mode("overwrite").parquet(version_path(output_dir, batch_id))
+        rebuilt = _replace_touched(previous, touched, rebuilt, FACT_COLUMNS)
+        carry_new = _replace_touched(carry_prev, touched, carry_new, CARRY_COLUMNS)
+    carry_new.write.mode("overwrite").parquet(version_path(carry_dir, batch_id))
+    rebuilt.select(*FACT_COLUMNS).write.mode("overwrite").parquet(
+        version_path(output_dir, batch_id))
 
 
 def start_fund_monthly_stream(spark: SparkSession, source_dir: str, registry: DataFrame,
-                              output_dir: str, store_dir: str, checkpoint_dir: str,
+                              output_dir: str, state_dir: str, checkpoint_dir: str,
                               files_per_trigger: int = 1, available_now: bool = True
                               ) -> StreamingQuery:
     """Start the stream over report files (taken in modification-time order).
 
-    ``registry`` is the static silver registry (one row per fund id).
+    ``registry`` is the static silver registry (one row per fund id);
+    ``state_dir`` holds the line store and the carry table.
     """
     stream = (spark.readStream.schema(RAW["fund_reports"])
               .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
     registry = registry.select("fund_cnpj", "public_fund_name")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        update_fund_monthly(batch, batch_id, store_dir, output_dir, registry)
+        update_fund_monthly(batch, batch_id, state_dir, output_dir, registry)
 
     writer = (stream.writeStream.foreachBatch(fold)
               .option("checkpointLocation", checkpoint_dir))
@@ -105,9 +147,3 @@ def start_fund_monthly_stream(spark: SparkSession, source_dir: str, registry: Da
 def read_fund_monthly(spark: SparkSession, output_dir: str, version: int) -> DataFrame:
     """The monthly fact as of a version (the last finished batch id)."""
     return spark.read.parquet(version_path(output_dir, version))
-
-
-def latest_version(query: StreamingQuery) -> int | None:
-    """Id of the last batch the query finished, from its progress reports."""
-    progress = query.lastProgress
-    return None if progress is None else int(progress["batchId"])
