@@ -156,6 +156,10 @@ def return_risk_mean(spark, base_dir):
     return qa.return_risk_mean(_model(spark, base_dir).fact_public_fund_monthly)
 
 
+def max_drawdown(spark, base_dir):
+    return qa.max_drawdown(_model(spark, base_dir).gold_public_funds_monthly)
+
+
 # ------------------------------------------------------------------ fund choice
 def select_top_funds(spark, base_dir, n: int = 80):
     return fp.select_top_funds(read_raw(spark, base_dir, "fund_reports"), n)

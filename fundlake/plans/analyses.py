@@ -6,7 +6,7 @@ NULL groups (plain SQL grouping) and use inner joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.aggregates import log_compound_return, safe_ratio
@@ -114,3 +114,27 @@ def return_risk_mean(public_fact: DataFrame) -> DataFrame:
     return (out.withColumn("return_risk_ratio",
                            safe_ratio("avg_monthly_return", "avg_daily_volatility"))
             .orderBy(F.col("return_risk_ratio").desc_nulls_last(), F.col("fund_cnpj")))
+
+
+def max_drawdown(public_monthly: DataFrame) -> DataFrame:
+    """Largest fall of each fund's base-100 index from its running peak.
+
+    The peak starts at the base level 100 and is the running maximum of the
+    monthly index; drawdown = index / peak - 1.  Per fund: the most negative
+    drawdown, the month it happened (earliest on ties) and the peak before it.
+    The window holds one row per fund and month.
+    """
+    run = (Window.partitionBy("fund_cnpj").orderBy("month_start")
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    idx = F.col("return_index_base_100")
+    peaks = public_monthly.select(
+        "fund_cnpj", "public_fund_name", "month_start",
+        F.greatest(F.lit(100.0), F.max(idx).over(run)).alias("peak"), idx.alias("idx"))
+    dd = peaks.withColumn("drawdown", F.col("idx") / F.col("peak") - F.lit(1.0))
+    worst = F.struct(F.col("drawdown"), F.col("month_start"))
+    return (dd.groupBy("fund_cnpj", "public_fund_name")
+            .agg(F.min_by(F.struct("drawdown", "month_start", "peak"), worst).alias("w"))
+            .select("fund_cnpj", "public_fund_name", F.col("w.drawdown").alias("max_drawdown"),
+                    F.col("w.month_start").alias("trough_month"),
+                    F.col("w.peak").alias("peak_index"))
+            .orderBy(F.col("max_drawdown").asc_nulls_last(), F.col("fund_cnpj")))

@@ -59,3 +59,17 @@ SELECT fund_cnpj, public_fund_name, avg(monthly_return) AS avg_monthly_return,
        avg(monthly_return) / nullif(avg(volatility), 0) AS return_risk_ratio
 FROM fact_public_fund_monthly GROUP BY fund_cnpj, public_fund_name
 """)
+
+MAX_DRAWDOWN_SQL = with_stages(ALL_STAGES, """
+SELECT fund_cnpj, public_fund_name,
+       arg_min(dd, (dd, month_start)) AS max_drawdown,
+       arg_min(month_start, (dd, month_start)) AS trough_month,
+       arg_min(peak, (dd, month_start)) AS peak_index
+FROM (
+  SELECT *, return_index_base_100 / peak - 1 AS dd FROM (
+    SELECT *, greatest(100.0, max(return_index_base_100) OVER (
+             PARTITION BY fund_cnpj ORDER BY month_start
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS peak
+    FROM gold_public_funds_monthly))
+GROUP BY fund_cnpj, public_fund_name
+""")

@@ -55,6 +55,7 @@ CASES = [
     (jobs.ipca_vs_return, analyses_sql.IPCA_VS_RETURN_SQL),
     (jobs.market_returns, analyses_sql.MARKET_RETURNS_SQL),
     (jobs.return_risk_mean, analyses_sql.RETURN_RISK_MEAN_SQL),
+    (jobs.max_drawdown, analyses_sql.MAX_DRAWDOWN_SQL),
     (jobs.period_bounds, dashboard_sql.PERIOD_BOUNDS_SQL),
     (jobs.latest_fund_month, dashboard_sql.LATEST_FUND_MONTH_SQL),
     (jobs.overview_kpis, dashboard_sql.OVERVIEW_KPIS_SQL),

@@ -239,3 +239,14 @@ def test_flows_split_only_exact_types(spark):
     fact = ledger.fact_transactions(spark.createDataFrame(rows)).collect()
     assert [(r.application_amount, r.redemption_amount, r.net_flow_amount) for r in fact] == [
         (10.0, 0.0, 10.0), (0.0, 10.0, -10.0), (0.0, 0.0, 0.0), (0.0, 0.0, 0.0), (0.0, 0.0, 0.0)]
+
+
+def test_max_drawdown_starts_from_base_level(spark):
+    pm = spark.createDataFrame(
+        [("F", D(2021, m, 1), idx, "Fundo") for m, idx in [(1, 90.0), (2, 120.0), (3, 60.0),
+                                                             (4, 130.0)]],
+        "fund_cnpj string, month_start date, return_index_base_100 double, "
+        "public_fund_name string")
+    row = analyses.max_drawdown(pm).first()
+    assert row.max_drawdown == pytest.approx(-0.5)
+    assert row.trough_month == D(2021, 3, 1) and row.peak_index == 120.0
