@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.aggregates import log_compound_return, safe_ratio
-from fundlake.operators.relational import bounded_broadcast
-from fundlake.plans.ledger import FIXED_INCOME, MAX_CATALOGUE_ROWS, dim_fund
+from fundlake.plans.ledger import FIXED_INCOME, dim_fund
 from fundlake.plans.marts import INDEX_TICKER, LISTED_FUND_TICKER
 
 
@@ -33,7 +32,7 @@ def accumulated_return_log(public_fact: DataFrame) -> DataFrame:
 
 def _with_calendar_and_type(fact: DataFrame, calendar: DataFrame, funds: DataFrame) -> DataFrame:
     cal = F.broadcast(calendar.select("date_key", "month_start"))
-    kinds = bounded_broadcast(dim_fund(funds).select("fund_key", "fund_type"), MAX_CATALOGUE_ROWS)
+    kinds = dim_fund(funds).select("fund_key", "fund_type")
     return fact.join(cal, "date_key", "inner").join(kinds, "fund_key", "inner")
 
 
@@ -53,7 +52,7 @@ def profile_by_fund_type(fact: DataFrame, funds: DataFrame, customers: DataFrame
     The fact is first reduced per (fund type, customer), so the join with the
     customer dimension sees one row per pair instead of every transaction.
     """
-    kinds = bounded_broadcast(dim_fund(funds).select("fund_key", "fund_type"), MAX_CATALOGUE_ROWS)
+    kinds = dim_fund(funds).select("fund_key", "fund_type")
     per_customer = (fact.join(kinds, "fund_key", "inner")
                     .groupBy("fund_type", "customer_id")
                     .agg(F.sum("application_amount").alias("applications")))

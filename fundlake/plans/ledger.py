@@ -4,9 +4,12 @@ Ledger marts aggregate the transaction fact by month, fund type, investor
 profile and city.  The fact is large and one institutional account holds a
 large share of it, so every mart first reduces the fact with a partial
 aggregation on the dimension key (fund, customer) before anything is shuffled
-or joined to the customer dimension.  Dimension tables whose size is bounded
-(the calendar, the fund catalogue) are broadcast after a size check; the
-customer dimension grows with the business and is joined by key.
+or joined to the customer dimension.  The calendar, whose size is fixed by the
+period, is broadcast explicitly.  The fund catalogue and the customer dimension
+are joined by key and left to the planner: Spark broadcasts a side only when
+its estimated size is below ``spark.sql.autoBroadcastJoinThreshold``, and
+adaptive execution re-checks that with the real size at run time, falling back
+to a shuffle join for a large side.
 """
 
 from __future__ import annotations
@@ -18,15 +21,12 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.calendar import date_key, month_name, month_start
 from fundlake.functions.parsing import parse_iso_date, parse_ledger_amount
-from fundlake.operators.relational import bounded_broadcast
 
 APPLICATION = "Aplicacao"
 REDEMPTION = "Resgate"
 FIXED_INCOME = "Renda Fixa"
 FLOW_COLUMNS = ["application_amount", "redemption_amount", "net_flow_amount"]
 
-# Largest fund catalogue that is broadcast to every task.
-MAX_CATALOGUE_ROWS = 10_000
 
 
 # ---------------------------------------------------------------- silver
@@ -120,7 +120,7 @@ def fact_transactions(silver_transactions: DataFrame) -> DataFrame:
 
 def _calendar_side(calendar: DataFrame, max_rows: int | None) -> DataFrame:
     cal = calendar.select("date_key", "month_start", "year", "month")
-    return F.broadcast(cal) if max_rows is not None else bounded_broadcast(cal)
+    return F.broadcast(cal) if max_rows is not None else cal
 
 
 def _flow_sums(prefix: str = "") -> list:
@@ -134,12 +134,13 @@ def gold_internal_flows_monthly(fact: DataFrame, calendar: DataFrame, funds: Dat
     """Flows and transaction count per month and fund.
 
     Inner join to the calendar (rows dated outside it drop out) and left join to
-    the fund dimension (unknown funds drop out).  Both dimensions are broadcast,
-    so the fact streams through one map stage into a partial aggregation.
+    the fund dimension (unknown funds drop out).  Both small dimensions are
+    broadcast, so the fact streams through one map stage into a partial
+    aggregation.
     """
     rows = (fact
             .join(_calendar_side(calendar, calendar_size), "date_key", "inner")
-            .join(bounded_broadcast(dim_fund(funds), MAX_CATALOGUE_ROWS), "fund_key", "left")
+            .join(dim_fund(funds), "fund_key", "left")
             .where(F.col("fund_name").isNotNull() & F.col("fund_type").isNotNull()))
     return (rows.groupBy("month_start", "year", "month", "fund_key", "fund_name", "fund_type")
             .agg(*_flow_sums(), F.count(F.lit(1)).alias("transaction_count"))
@@ -164,8 +165,7 @@ def gold_investor_profile_fund_type(fact: DataFrame, funds: DataFrame,
     No calendar join, so every date counts.  Rows whose fund type or profile is
     NULL (unknown fund, unknown or NULL customer, missing profile) drop out.
     """
-    typed = fact.join(bounded_broadcast(dim_fund(funds).select("fund_key", "fund_type"),
-                                        MAX_CATALOGUE_ROWS), "fund_key", "inner")
+    typed = fact.join(dim_fund(funds).select("fund_key", "fund_type"), "fund_key", "inner")
     per_customer = _by_customer(typed.where(F.col("fund_type").isNotNull()), ["fund_type"])
     rows = (per_customer
             .join(_customer_attrs(customers, ["investor_profile"]), "customer_id", "inner")
@@ -208,8 +208,7 @@ def approx_investor_counts(fact: DataFrame, funds: DataFrame, customers: DataFra
     distinct count is a HyperLogLog++ sketch (``approx_count_distinct``), which
     merges partial sketches instead of shuffling customer ids.
     """
-    typed = fact.join(bounded_broadcast(dim_fund(funds).select("fund_key", "fund_type"),
-                                        MAX_CATALOGUE_ROWS), "fund_key", "inner")
+    typed = fact.join(dim_fund(funds).select("fund_key", "fund_type"), "fund_key", "inner")
     per_customer = _by_customer(typed, ["fund_type"])
     rows = (per_customer
             .join(_customer_attrs(customers, ["investor_profile"]), "customer_id", "inner")
