@@ -6,6 +6,8 @@ and repeated keys.
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from fundlake import jobs
@@ -74,7 +76,6 @@ CASES = [
     (jobs.fund_report_validation, quality_sql.FUND_REPORT_VALIDATION_SQL),
     (jobs.ledger_validation, quality_sql.LEDGER_VALIDATION_SQL),
     (jobs.mart_reconciliation, quality_sql.MART_RECONCILIATION_SQL),
-    (jobs.report_month_coverage, batch_sql.REPORT_MONTH_COVERAGE_SQL),
     (jobs.ledger_batch_run, batch_sql.LEDGER_BATCH_RUN_SQL),
     (jobs.medallion_batch_run, batch_sql.MEDALLION_BATCH_RUN_SQL),
     (jobs.mart_refresh, batch_sql.MART_REFRESH_SQL),
@@ -87,6 +88,25 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, folder, job, sql):
     base = data_dir(folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
     got = job(spark, base).toPandas()
     want = duck_views(base).execute(sql).df()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_report_month_coverage(spark, folder):
+    from fundlake.plans import funds
+    from fundlake.sources.tables import read_raw
+    base = data_dir(folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
+    coverage = funds.report_month_coverage(spark, read_raw(spark, base, "fund_reports"))
+    want = duck_views(base).execute(batch_sql.REPORT_MONTH_COVERAGE_SQL).df()
+    assert_same_rows(coverage.toPandas(), want)
+    if want["tolerated"].all():
+        assert jobs.report_month_coverage(spark, base).count() == len(want)
+    else:
+        with pytest.raises(RuntimeError):
+            jobs.report_month_coverage(spark, base)
