@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.plans import analyses as qa
+from fundlake.plans import batch
 from fundlake.plans import dashboard as db
 from fundlake.plans import funds as fp
 from fundlake.plans import ledger as lp
-from fundlake.plans.model import Model
+from fundlake.plans import quality
+from fundlake.plans.model import GOLD_TABLES, Model
+from fundlake.session import join_path, new_run_dir
+from fundlake.sources.sinks import load_warehouse as load
+from fundlake.sources.sinks import read_mart, write_layer
 from fundlake.sources.tables import read_raw
 
 
@@ -223,19 +228,16 @@ top_return_risk = _dataset("top_return_risk")
 
 # ------------------------------------------------------------------ data quality
 def fund_report_validation(spark, base_dir):
-    from fundlake.plans import quality
     return quality.fund_report_validation(read_raw(spark, base_dir, "fund_reports"))
 
 
 def ledger_validation(spark, base_dir):
-    from fundlake.plans import quality
     return quality.ledger_validation(read_raw(spark, base_dir, "ledger_transactions"),
                                      read_raw(spark, base_dir, "ledger_funds"),
                                      read_raw(spark, base_dir, "ledger_customers"))
 
 
 def mart_reconciliation(spark, base_dir):
-    from fundlake.plans import quality
     m = _model(spark, base_dir)
     return quality.mart_reconciliation(m.fact_transactions, m.gold_internal_flows_monthly,
                                        m.gold_investor_profile_fund_type, m.gold_city_investment)
@@ -250,38 +252,28 @@ def _warehouse_url(spark, run_dir: str) -> str:
         return url
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.fundlake.warehouse.url to the warehouse's JDBC address")
-    from fundlake.session import join_path
     return f"jdbc:derby:{join_path(run_dir, 'warehouse')};create=true"
 
 
 def medallion_batch_run(spark, base_dir):
-    from fundlake.plans import batch
-    from fundlake.session import new_run_dir
     run_dir = new_run_dir(spark, "medallion")
     return batch.medallion_run(spark, base_dir, run_dir, _warehouse_url(spark, run_dir))
 
 
 def ledger_batch_run(spark, base_dir):
-    from fundlake.plans import batch
-    from fundlake.session import new_run_dir
     run_dir = new_run_dir(spark, "ledger")
     return batch.medallion_run(spark, base_dir, run_dir, _warehouse_url(spark, run_dir),
                                batch.RunConfig(skip_public=True))
 
 
 def mart_refresh(spark, base_dir):
-    from fundlake.plans import batch
-    from fundlake.plans.model import GOLD_TABLES
-    from fundlake.session import join_path, new_run_dir
     m = _model(spark, base_dir)
     facts = {n: m.table(n) for n in GOLD_TABLES if not n.startswith("gold_")}
     return batch.mart_refresh(spark, facts, join_path(new_run_dir(spark, "marts"), "gold"))
 
 
 def load_warehouse(spark, base_dir):
-    from fundlake.plans.model import GOLD_TABLES
-    from fundlake.session import new_run_dir
-    from fundlake.sources.sinks import load_warehouse as load
+    """Load the 14 gold tables into the warehouse and report their row counts there."""
     m = _model(spark, base_dir)
     run_dir = new_run_dir(spark, "warehouse")
     loaded = load({n: m.table(n) for n in GOLD_TABLES}, _warehouse_url(spark, run_dir))
@@ -290,9 +282,6 @@ def load_warehouse(spark, base_dir):
 
 def _published_marts(spark, base_dir):
     """Build the marts, write them to a run folder and load them into the warehouse."""
-    from fundlake.session import join_path, new_run_dir
-    from fundlake.sources.sinks import load_warehouse as load
-    from fundlake.sources.sinks import write_layer
     m = _model(spark, base_dir)
     run_dir = new_run_dir(spark, "dashboard")
     gold_dir = join_path(run_dir, "gold")
@@ -303,14 +292,11 @@ def _published_marts(spark, base_dir):
 
 
 def dashboard_refresh(spark, base_dir):
-    from fundlake.plans import batch
-    from fundlake.session import join_path
     run_dir, gold_dir, url = _published_marts(spark, base_dir)
     return batch.dashboard_refresh(spark, join_path(run_dir, "datasets"), url, gold_dir)
 
 
 def mart_reader(spark, base_dir):
-    from fundlake.sources.sinks import read_mart
     _, gold_dir, url = _published_marts(spark, base_dir)
     df, _ = read_mart(spark, "gold_public_funds_monthly", url, gold_dir)
     return df
