@@ -153,8 +153,8 @@ def select_top_funds(reports: DataFrame, n: int = 80) -> DataFrame:
     """The ``n`` funds with the highest peak daily net worth in the newest usable report month.
 
     A usable line has a fund id and a parsable net worth (its date is not
-    checked).  Ties go to the lower fund id.  Only the newest month's lines
-    are aggregated; the month itself comes from a one-row global aggregate.
+    checked).  Ties go to the lower fund id.  The final rank numbers at most
+    ``n`` rows.
     """
     if n <= 0:
         raise ValueError("the number of funds must be positive")
@@ -164,9 +164,13 @@ def select_top_funds(reports: DataFrame, n: int = 80) -> DataFrame:
                       report_month().alias("report_month"))
               .where(F.col("fund_cnpj").isNotNull() & F.col("net_worth").isNotNull()
                      & F.col("report_month").isNotNull()))
-    newest = usable.agg(F.max("report_month").alias("report_month"))
-    peaks = (usable.join(F.broadcast(newest), "report_month", "left_semi")
-             .groupBy("fund_cnpj").agg(F.max("net_worth").alias("peak_net_worth")))
+    # One pass over the lines: peaks per (month, fund), reduced on the map side.
+    # The newest month and the top funds are then read from that small table.
+    per_month = usable.groupBy("report_month", "fund_cnpj").agg(
+        F.max("net_worth").alias("peak_net_worth"))
+    newest = per_month.agg(F.max("report_month").alias("report_month"))
+    peaks = (per_month.join(F.broadcast(newest), "report_month", "left_semi")
+             .select("fund_cnpj", "peak_net_worth"))
     top = peaks.orderBy(F.col("peak_net_worth").desc(), F.col("fund_cnpj").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("peak_net_worth").desc(),
                                               F.col("fund_cnpj").asc()))
