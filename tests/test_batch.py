@@ -112,3 +112,24 @@ def test_report_month_coverage_fails_on_old_gap(spark):
     except RuntimeError as exc:
         assert "inf_diario_fi_202102.csv" in str(exc)
     assert strict.where(F.col("month_start") == F.lit(dt.date(2022, 2, 1))).first().tolerated
+
+
+def test_approximate_investor_counts_within_five_percent(spark):
+    from fundlake import jobs
+    base = data_dir("sf0.01")
+    exact = {(r.fund_type, r.investor_profile): r for r in
+             jobs.gold_investor_profile_fund_type(spark, base).collect()}
+    approx = {(r.fund_type, r.investor_profile): r for r in
+              jobs.approx_investor_counts(spark, base).collect()}
+    assert exact.keys() == approx.keys()
+    for k, r in exact.items():
+        assert abs(approx[k].investor_count - r.investor_count) <= 0.05 * r.investor_count
+        assert approx[k].transaction_count == r.transaction_count
+        assert abs(approx[k].applications - r.applications) <= 1e-6 * max(1.0, abs(r.applications))
+
+
+def test_command_line_lists_jobs(capsys):
+    from fundlake.__main__ import main
+    main(["list"])
+    names = capsys.readouterr().out.split()
+    assert "gold_risk_return" in names and "medallion_batch_run" in names
