@@ -10,10 +10,16 @@ from fundlake.schemas import RAW
 from fundlake.session import join_path
 
 
+# Tables whose size grows with the business; the others (fund catalogue, rate
+# series, market closes) stay small.
+GROWING_TABLES = {"fund_reports", "fund_registry", "ledger_customers", "ledger_accounts",
+                  "ledger_transactions"}
+
+
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``base_dir/name.parquet`` with its declared schema."""
     df = spark.read.schema(RAW[name]).parquet(join_path(base_dir, f"{name}.parquet"))
-    return spread_scan(df)
+    return spread_scan(df) if name in GROWING_TABLES else df
 
 
 def spread_scan(df: DataFrame) -> DataFrame:
