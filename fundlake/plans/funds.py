@@ -76,13 +76,13 @@ def quarantined_report_lines(reports: DataFrame) -> DataFrame:
     return reports.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def silver_fund_daily(typed: DataFrame) -> DataFrame:
+def silver_fund_daily(typed: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Daily fund rows with calendar keys, daily net flow and daily share-value return.
 
     The return runs per fund over rows ordered by date then line_no; a NULL
     share value is carried forward for the return only.  Several lines of one
     fund and day (subclasses, republished or duplicate lines) each count as a
-    step.
+    step.  ``extra_columns`` of the input are carried through unchanged.
     """
     base = typed.select(
         "fund_cnpj", "date", "total_assets", "share_value", "net_worth", "daily_application",
@@ -90,12 +90,15 @@ def silver_fund_daily(typed: DataFrame) -> DataFrame:
         date_key("date").alias("date_key"), month_start("date").alias("month_start"),
         (F.coalesce(F.col("daily_application"), F.lit(0.0))
          - F.coalesce(F.col("daily_redemption"), F.lit(0.0))).alias("daily_net_flow"),
-        "line_no")
-    with_return = ordered_return(base, "fund_cnpj", "date", "line_no", "share_value")
+        "line_no", *extra_columns)
+    # Segments are fund-months: the rows leave the scan partitioned by
+    # (fund, month), which the monthly aggregation reuses.
+    with_return = ordered_return(base, "fund_cnpj", "date", "line_no", "share_value",
+                                 segment_col="month_start")
     return with_return.select(
         "fund_cnpj", "date", "total_assets", "share_value", "net_worth", "daily_application",
         "daily_redemption", "quota_holders", "date_key", "month_start", "daily_net_flow",
-        "daily_return", "line_no")
+        "daily_return", "line_no", *extra_columns)
 
 
 def silver_registry(registry: DataFrame, funds: DataFrame | Iterable[str] | None = None

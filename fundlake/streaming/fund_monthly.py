@@ -66,13 +66,20 @@ def seeds_from_carry(carry: DataFrame | None, touched: DataFrame) -> DataFrame |
             .agg(F.max_by("last_share_value", F.col("month_start")).alias("share_value"),
                  F.max("from_month").alias("from_month"))
             .select("fund_cnpj", F.date_sub("from_month", 1).alias("date"), "share_value",
-                    F.lit(-1).cast("long").alias("line_no")))
+                    F.lit(0).cast("long").alias("line_no"), F.lit(True).alias("_seed")))
 
 
 def recompute_from(recent: DataFrame, seeds: DataFrame | None) -> DataFrame:
-    """Daily rows with returns; seed rows precede every real row and are dropped afterwards."""
-    rows = recent if seeds is None else recent.unionByName(seeds, allowMissingColumns=True)
-    return fp.silver_fund_daily(rows).where(F.col("line_no") >= 0)
+    """Daily rows with returns; seed rows precede every real row and are dropped afterwards.
+
+    A seed is dated the day before its fund's first recomputed month, so it
+    comes first in (date, line_no) order.
+    """
+    rows = recent.withColumn("_seed", F.lit(False))
+    if seeds is not None:
+        rows = rows.unionByName(seeds, allowMissingColumns=True)
+    daily = fp.silver_fund_daily(rows, extra_columns=("_seed",))
+    return daily.where(~F.col("_seed")).drop("_seed")
 
 
 def _replace_touched(previous: DataFrame, touched: DataFrame, rebuilt: DataFrame,

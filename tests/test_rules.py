@@ -76,7 +76,8 @@ def test_published_sample_fund_month(spark):
     assert month.net_worth == 16118867705.24
 
 
-def test_segmented_return_matches_direct_scan(spark):
+@pytest.mark.parametrize("segment", [None, "month"])
+def test_segmented_return_matches_direct_scan(spark, segment):
     # Made-up lines of three funds over many days, with nulls, zeros, subclass
     # lines on one day and exact duplicate lines.
     rnd = random.Random(7)
@@ -90,7 +91,9 @@ def test_segmented_return_matches_direct_scan(spark):
                 if rnd.random() < 0.1:
                     rows.append(rows[-1])
     rnd.shuffle(rows)
-    got = (ordered_return(typed(spark, rows), "fund_cnpj", "date", "line_no", "share_value")
+    lines = typed(spark, rows).withColumn("month", F.trunc("date", "month"))
+    got = (ordered_return(lines, "fund_cnpj", "date", "line_no", "share_value",
+                          segment_col=segment)
            .select("fund_cnpj", "line_no", "daily_return").toPandas())
     pdf = pd.DataFrame(rows, columns=["fund", "date", "v", "nw", "line_no"])
     pdf = pdf.sort_values(["fund", "date", "line_no"], kind="stable")
