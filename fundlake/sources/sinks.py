@@ -79,12 +79,17 @@ def load_warehouse(tables: Mapping[str, DataFrame], url: str, driver: str | None
 
 def warehouse_tables(spark: SparkSession, url: str, driver: str | None = None
                      ) -> set[str] | None:
-    """Lower-case names of the warehouse's tables, or ``None`` when it is unreachable."""
+    """Lower-case names of the warehouse's tables, or ``None`` when it is unreachable.
+
+    The catalogue is read from ``information_schema`` (PostgreSQL and most
+    databases), Derby's ``sys.systables`` or SQLite's ``sqlite_master``.
+    """
     opts = jdbc_options(url, driver)
     queries = [
         "SELECT table_name AS name FROM information_schema.tables "
         "WHERE table_type IN ('BASE TABLE', 'TABLE')",
         "SELECT tablename AS name FROM sys.systables WHERE tabletype = 'T'",
+        "SELECT name FROM sqlite_master WHERE type = 'table'",
     ]
     for q in queries:
         try:
