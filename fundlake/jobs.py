@@ -7,7 +7,7 @@ collected.  Dashboard datasets use the default period of the marts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from fundlake.plans import analyses as qa
 from fundlake.plans import batch
@@ -203,27 +203,59 @@ def overview_kpis(spark, base_dir):
                             marts["gold_internal_flows_monthly"], period)
 
 
-def _dataset(name: str):
-    def run(spark: SparkSession, base_dir: str) -> DataFrame:
-        marts, period = _dashboard(spark, base_dir)
-        return db.dashboard_datasets(marts, period)[name]
-    run.__name__ = name
-    run.__doc__ = f"The ``{name}`` dashboard dataset over the default period."
-    return run
-
-
-top_funds_net_worth_series = _dataset("top_funds_net_worth_series")
-top_accumulated_return = _dataset("top_accumulated_return")
-monthly_flows_long = _dataset("monthly_flows_long")
-top_net_flow_months = _dataset("top_net_flow_months")
-fund_table = _dataset("fund_table")
-profile_ranking = _dataset("profile_ranking")
-top_cities = _dataset("top_cities")
-selic_flow_series = _dataset("selic_flow_series")
-ipca_return_points = _dataset("ipca_return_points")
-market_index_long = _dataset("market_index_long")
-risk_return_points = _dataset("risk_return_points")
-top_return_risk = _dataset("top_return_risk")
+def top_funds_net_worth_series(spark, base_dir):
+    marts, period = _dashboard(spark, base_dir)
+    return db.top_funds_net_worth_series(marts["gold_public_funds_monthly"], period)
+
+
+def top_accumulated_return(spark, base_dir):
+    return db.top_accumulated_return(_model(spark, base_dir).gold_risk_return)
+
+
+def monthly_flows_long(spark, base_dir):
+    marts, period = _dashboard(spark, base_dir)
+    return db.monthly_flows_long(marts["gold_internal_flows_monthly"], period)
+
+
+def top_net_flow_months(spark, base_dir):
+    marts, period = _dashboard(spark, base_dir)
+    return db.top_net_flow_months(marts["gold_internal_flows_monthly"], period)
+
+
+def fund_table(spark, base_dir):
+    marts, period = _dashboard(spark, base_dir)
+    return db.fund_table(marts["gold_public_funds_monthly"], period)
+
+
+def profile_ranking(spark, base_dir):
+    return db.profile_ranking(_model(spark, base_dir).gold_investor_profile_fund_type)
+
+
+def top_cities(spark, base_dir):
+    return db.top_cities(_model(spark, base_dir).gold_city_investment)
+
+
+def selic_flow_series(spark, base_dir):
+    marts, period = _dashboard(spark, base_dir)
+    return db.selic_flow_series(marts["gold_macro_funds_monthly"], period)
+
+
+def ipca_return_points(spark, base_dir):
+    marts, period = _dashboard(spark, base_dir)
+    return db.ipca_return_points(marts["gold_macro_funds_monthly"], period)
+
+
+def market_index_long(spark, base_dir):
+    marts, period = _dashboard(spark, base_dir)
+    return db.market_index_long(marts["gold_market_comparison_monthly"], period)
+
+
+def risk_return_points(spark, base_dir):
+    return db.risk_return_points(_model(spark, base_dir).gold_risk_return)
+
+
+def top_return_risk(spark, base_dir):
+    return db.top_return_risk(_model(spark, base_dir).gold_risk_return)
 
 
 # ------------------------------------------------------------------ data quality
