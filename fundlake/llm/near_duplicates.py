@@ -45,7 +45,7 @@ MAX_SHARED = 4
 #: Entries of a shingle in more than this share of the texts are dealt to SALTS tasks.
 COMMON_SHARE, SALTS = 0.005, 64
 #: Nodes of each index entry that all its nodes are compared with first.
-CENTRES = 8
+CENTRES = 3
 PARITY_LONGS = 8
 
 
