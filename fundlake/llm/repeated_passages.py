@@ -26,7 +26,7 @@ them lose them; an empty table gives an empty result; further columns are kept.
 from __future__ import annotations
 
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,7 +42,7 @@ PASSAGE_BYTES = QGRAM_BYTES << DOUBLINGS
 #: q-grams inside one passage.
 WINDOW = PASSAGE_BYTES - QGRAM_BYTES + 1
 RANGES = "array<struct<bucket:long,first:int,last:int>>"
-PLACES = "struct<string:array<long>,start:array<int>>"
+PART_PLACES = 4_000_000
 
 
 def refine(buckets: np.ndarray, size: int) -> np.ndarray:
@@ -86,20 +86,71 @@ def stretch_ranges(texts: pd.Series) -> pd.Series:
     return pd.Series([[{"bucket": b, "first": i, "last": j} for b, i, j in stretches(t)] for t in texts])
 
 
-def range_ends(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-    """Passage buckets at both ends of each range."""
-    return located(texts, [np.unique([[r["first"], r["last"]] for r in own]) for own in ranges])
+def range_ends(ranges: list[dict]) -> np.ndarray:
+    return np.unique([[r["first"], r["last"]] for r in ranges])
 
 
-def range_starts(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-    """Passage buckets at every start of the ranges."""
-    return located(texts, [np.concatenate([np.arange(r["first"], r["last"] + 1) for r in own]) for own in ranges])
+def range_starts(ranges: list[dict]) -> np.ndarray:
+    return np.concatenate([np.arange(r["first"], r["last"] + 1) for r in ranges])
 
 
-def located(texts: pd.Series, starts: list[np.ndarray]) -> pd.DataFrame:
-    strings = [passage_buckets(span_hashes(t.encode("utf-8", "surrogatepass"), QGRAM_BYTES))[at].view(np.int64)
-               for t, at in zip(texts, starts)]
-    return pd.DataFrame({"string": strings, "start": starts})
+def starts_by_text(keys: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
+    """One row for each text key, with its starts."""
+    order = np.argsort(keys, kind="stable")
+    found, first = np.unique(keys[order], return_index=True)
+    parts = np.split(starts[order], first[1:]) if len(found) else []
+    return pd.DataFrame({"text_key": found, "starts": pd.Series(parts, dtype=object)})
+
+
+def repeated_places(texts: DataFrame, places: Callable[[list[dict]], np.ndarray]) -> DataFrame:
+    """(``text_key``, ``starts``): the chosen places whose passage bucket holds several.
+
+    A batch of texts sorts its passage buckets and settles those that it has twice; of each
+    it passes on one, packed with its neighbours in sorting order.  The order is cut into
+    parts of about ``PART_PLACES``, and one task sorts each part.
+    """
+    size = F.aggregate("ranges", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
+    parts = 1 + int(texts.agg(F.sum(size.cast("long"))).first()[0] or 0) // PART_PLACES
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            chosen = [places(r) for r in batch["ranges"]]
+            strings = np.concatenate([passage_buckets(span_hashes(t.encode("utf-8", "surrogatepass"), QGRAM_BYTES))[at]
+                                      for t, at in zip(batch["text"], chosen)] or [np.empty(0, np.uint64)])
+            keys = np.repeat(batch["text_key"].to_numpy(np.int64), [len(c) for c in chosen])
+            starts = np.concatenate([*chosen, []]).astype(np.int32)
+            order = np.argsort(strings)
+            several, first = runs(strings[order])
+            own = starts_by_text(keys[order[several]], starts[order[several]])
+            yield own.assign(part=-1, strings=None, keys=None, several=None)
+            order, several = order[first], several[first]
+            cuts = np.searchsorted((strings[order] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+            rows = [(k, starts[order[i:j]], strings[order[i:j]].tobytes(), keys[order[i:j]].tobytes(), several[i:j].tobytes())
+                    for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
+            yield pd.DataFrame(rows, columns=["part", "starts", "strings", "keys", "several"],
+                               dtype=object).assign(text_key=0)
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        strings = np.frombuffer(b"".join(rows["strings"]), np.uint64)
+        keys = np.frombuffer(b"".join(rows["keys"]), np.int64)
+        known = np.frombuffer(b"".join(rows["several"]), bool)
+        starts, order = np.concatenate(list(rows["starts"])), np.argsort(strings)
+        met = order[runs(strings[order])[0]]
+        met = met[~known[met]]
+        return starts_by_text(keys[met], starts[met])
+
+    dealt = staged(texts.mapInPandas(
+        deal, "text_key long, starts array<int>, part int, strings binary, keys binary, several binary"),
+        "repeated_passages")
+    across = dealt.where("part >= 0").groupBy("part").applyInPandas(settle, "text_key long, starts array<int>")
+    return staged(dealt.where("part < 0").select("text_key", "starts").union(across), "repeated_passages")
+
+
+def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which sorted values occur several times, and which are the first of their kind."""
+    same = ordered[1:] == ordered[:-1]
+    edge = np.zeros(min(1, len(ordered)), bool)
+    return np.append(edge, same) | np.append(same, edge), ~np.append(edge, same)
 
 
 def repeated(rows: DataFrame, bucket: str) -> DataFrame:
@@ -120,20 +171,15 @@ def repeated_starts(docs: DataFrame, text: str = "text") -> DataFrame:
     shared = staged(repeated(cut, "bucket"), "repeated_passages")
     texts = staged(keyed.join(by_text(shared), "text_key"), "repeated_passages")
 
-    def located_in(rows: DataFrame, places: Callable[[pd.Series, pd.Series], pd.DataFrame]) -> DataFrame:
-        found = rows.select("text_key", F.pandas_udf(places, PLACES)("text", "ranges").alias("p")).select(
-            "text_key", F.explode(F.arrays_zip("p.string", "p.start")).alias("p")).select("text_key", "p.*")
-        return staged(repeated(staged(found, "repeated_passages"), "string").select("text_key", "start").distinct(),
-                      "repeated_passages")
-
-    ends = located_in(texts, range_ends)
-    first, last = ends.withColumnRenamed("start", "first"), ends.withColumnRenamed("start", "last")
-    settled = shared.join(first, ["text_key", "first"], "left_semi").join(last, ["text_key", "last"], "left_semi")
+    ends = repeated_places(texts, range_ends)
+    end = ends.select("text_key", F.explode("starts").alias("start")).distinct()
+    settled = (shared.join(end.withColumnRenamed("start", "first"), ["text_key", "first"], "left_semi")
+               .join(end.withColumnRenamed("start", "last"), ["text_key", "last"], "left_semi"))
     open_buckets = shared.join(settled.select("text_key", "first").distinct(), ["text_key", "first"], "left_anti") \
         .select("bucket").distinct()
     undecided = by_text(shared.join(open_buckets, "bucket", "left_semi"))
-    inner = located_in(texts.drop("ranges").join(undecided, "text_key"), range_starts)
-    return ends.union(inner).groupBy("text_key").agg(F.collect_set("start").alias("starts"))
+    inner = repeated_places(texts.drop("ranges").join(undecided, "text_key"), range_starts)
+    return ends.union(inner).groupBy("text_key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def text_key(text: Column) -> Column:
