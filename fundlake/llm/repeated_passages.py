@@ -42,7 +42,9 @@ PASSAGE_BYTES = QGRAM_BYTES << DOUBLINGS
 #: q-grams inside one passage.
 WINDOW = PASSAGE_BYTES - QGRAM_BYTES + 1
 RANGES = "array<struct<bucket:long,first:int,last:int>>"
-PART_PLACES = 4_000_000
+PART_PLACES = 1_000_000
+#: Texts whose passages one task sorts at a time.
+BATCH_TEXTS = 500
 
 
 def refine(buckets: np.ndarray, size: int) -> np.ndarray:
@@ -113,7 +115,7 @@ def repeated_places(texts: DataFrame, places: Callable[[list[dict]], np.ndarray]
     parts = 1 + int(texts.agg(F.sum(size.cast("long"))).first()[0] or 0) // PART_PLACES
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole[at:at + BATCH_TEXTS] for whole in batches for at in range(0, len(whole), BATCH_TEXTS)):
             chosen = [places(r) for r in batch["ranges"]]
             strings = np.concatenate([passage_buckets(span_hashes(t.encode("utf-8", "surrogatepass"), QGRAM_BYTES))[at]
                                       for t, at in zip(batch["text"], chosen)] or [np.empty(0, np.uint64)])
