@@ -7,6 +7,8 @@ is reduced on every map task before the shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,24 +31,18 @@ def last_non_null(value: Column | str, order: Column | str) -> Column:
     return F.max_by(v, F.when(v.isNotNull(), o))
 
 
-# Bits for the sequence number inside a packed (date, sequence) ordering key.
-SEQUENCE_BITS = 41
+# Decimal that holds any day number times 2^64 plus any bigint.
+ORDER_KEY = "decimal(38,0)"
 
 
 def date_sequence_key(date: Column | str, seq: Column | str) -> Column:
-    """One ``bigint`` that orders rows by (date, seq), for ``max_by``/``min_by``.
+    """One number that orders rows by (date, seq), for ``max_by``/``min_by``.
 
-    A struct ordering would also work but forces sort-based aggregation; a
-    fixed-width key keeps hash aggregation with map-side partial results.
-    ``seq`` must lie in [0, 2^41) (about 2.2e12 lines); anything else stops the
-    query with an error instead of mis-ordering.  Dates within +-11,000 years of
-    1970 fit.
+    A struct ordering would also work but forces sort-based aggregation; a decimal keeps
+    hash aggregation with map-side partial results.  ``seq`` may be any ``bigint``.
     """
-    s = _col(seq).cast("long")
-    limit = F.lit(1 << SEQUENCE_BITS)
-    packed = F.unix_date(_col(date)).cast("long") * limit + s
-    return F.when((s >= F.lit(0)) & (s < limit), packed).otherwise(
-        F.raise_error(F.lit("sequence number out of range for the ordering key")))
+    day = F.unix_date(_col(date)).cast("decimal(10,0)") * F.lit(Decimal(1 << 64))
+    return (day + _col(seq).cast("decimal(19,0)")).cast(ORDER_KEY)
 
 
 def compound_return(r: Column | str) -> Column:

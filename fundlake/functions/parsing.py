@@ -13,15 +13,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd with nothing around it.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # dd/MM/yyyy with nothing around it.
-DMY_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DMY_DATE_SHAPE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 # Report numbers: optional minus, digits, optionally one comma or dot and digits.
-REPORT_NUMBER_SHAPE = r"^-?[0-9]+([.,][0-9]+)?$"
-# Ledger amounts: optional white space and sign, digits, optional dot fraction.
-LEDGER_AMOUNT_SHAPE = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
+REPORT_NUMBER_SHAPE = r"\A-?[0-9]+([.,][0-9]+)?\z"
+# Ledger amounts: optional spaces and sign, digits, optional dot fraction.
+LEDGER_AMOUNT_SHAPE = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 # Central-bank values: optional minus, digits, optional dot fraction.
-DOT_NUMBER_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
+DOT_NUMBER_SHAPE = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -47,7 +47,7 @@ def parse_report_number(c: Column | str) -> Column:
     mark; grouping separators, empty text and placeholders give NULL.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(REPORT_NUMBER_SHAPE), F.translate(t, ",", ".").cast("double"))
+    return F.when(t.rlike(REPORT_NUMBER_SHAPE), F.translate(t, ",", ".").try_cast("double"))
 
 
 def parse_whole_number(c: Column | str) -> Column:
@@ -56,18 +56,21 @@ def parse_whole_number(c: Column | str) -> Column:
     return F.when(v == F.floor(v), v.try_cast("bigint"))
 
 
+def is_ledger_amount(c: Column | str) -> Column:
+    """Whether text is a ledger amount; NULL for NULL."""
+    return _col(c).rlike(LEDGER_AMOUNT_SHAPE)
+
+
 def parse_ledger_amount(c: Column | str) -> Column:
     """Ledger amount in reais: signed dot-decimal text, anything else (NULL included) is 0."""
     c = _col(c)
-    return F.when(
-        c.rlike(LEDGER_AMOUNT_SHAPE), F.regexp_replace(c, r"\s", "").cast("double")
-    ).otherwise(F.lit(0.0))
+    return F.when(is_ledger_amount(c), F.trim(c).try_cast("double")).otherwise(F.lit(0.0))
 
 
 def parse_dot_number(c: Column | str) -> Column:
     """Number from dot-decimal text (central-bank series), else NULL; ``'0,5'`` is NULL."""
     c = _col(c)
-    return F.when(c.rlike(DOT_NUMBER_SHAPE), c.cast("double"))
+    return F.when(c.rlike(DOT_NUMBER_SHAPE), c.try_cast("double"))
 
 
 def session_date(c: Column | str) -> Column:

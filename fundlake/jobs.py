@@ -1,8 +1,8 @@
 """Entry points over a landing folder: ``job(spark, base_dir) -> DataFrame``.
 
-``base_dir`` holds the raw tables as ``<name>.parquet``.  Each function builds
-the model lazily and returns the requested table or answer; nothing is
-collected.  Dashboard datasets use the default period of the marts.
+``base_dir`` holds the raw tables as ``<name>.parquet``.  Jobs that publish tables
+write them below the shared checkpoint folder and return the rows read back.
+Dashboard datasets use the default period of the marts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from fundlake.plans import dashboard as db
 from fundlake.plans import funds as fp
 from fundlake.plans import ledger as lp
 from fundlake.plans import quality
-from fundlake.plans.model import GOLD_TABLES, Model
+from fundlake.plans.model import GOLD_TABLES, LEDGER_SILVER_TABLES, Model
 from fundlake.session import join_path, new_run_dir
 from fundlake.sources.sinks import load_warehouse as load
 from fundlake.sources.sinks import read_mart, write_layer
@@ -26,6 +26,19 @@ def _model(spark: SparkSession, base_dir: str) -> Model:
     return Model(spark, base_dir)
 
 
+def _published(spark, tables):
+    """Write tables to a fresh run folder; returns them as read back."""
+    folder = new_run_dir(spark, "tables")
+    return {name: spark.read.parquet(path) for name, path in write_layer(tables, folder).items()}
+
+
+def _gold_tables(spark, base_dir):
+    """All gold tables, written; the marts are built from the written facts."""
+    m = _model(spark, base_dir)
+    facts = _published(spark, {n: m.table(n) for n in GOLD_TABLES if not n.startswith("gold_")})
+    return facts | _published(spark, batch.build_marts(facts))
+
+
 # ------------------------------------------------------------------ silver
 def silver_ledger_customers(spark, base_dir):
     return _model(spark, base_dir).silver_customers
@@ -36,15 +49,18 @@ def silver_ledger_accounts(spark, base_dir):
 
 
 def silver_ledger_transactions(spark, base_dir):
-    return _model(spark, base_dir).silver_transactions
+    m = _model(spark, base_dir)
+    written = _published(spark, {n: m.table(n) for n in LEDGER_SILVER_TABLES})
+    return written["silver_internal_transactions"]
 
 
 def ingest_fund_reports(spark, base_dir):
-    return fp.ingest_fund_reports(read_raw(spark, base_dir, "fund_reports"))
+    return _model(spark, base_dir).typed_reports
 
 
 def silver_fund_daily(spark, base_dir):
-    return _model(spark, base_dir).silver_fund_daily
+    daily = _model(spark, base_dir).silver_fund_daily
+    return _published(spark, {"silver_cvm_fund_daily": daily})["silver_cvm_fund_daily"]
 
 
 def silver_registry(spark, base_dir):
@@ -69,7 +85,9 @@ def dim_fund(spark, base_dir):
 
 
 def fact_transactions(spark, base_dir):
-    return _model(spark, base_dir).fact_transactions
+    m = _model(spark, base_dir)
+    tables = ["dim_date", "dim_customer", "dim_fund", "fact_transactions"]
+    return _published(spark, {n: m.table(n) for n in tables})["fact_transactions"]
 
 
 def fact_public_fund_monthly(spark, base_dir):
@@ -86,7 +104,8 @@ def fact_market_monthly(spark, base_dir):
 
 # ------------------------------------------------------------------ marts
 def gold_public_funds_monthly(spark, base_dir):
-    return _model(spark, base_dir).gold_public_funds_monthly
+    mart = _model(spark, base_dir).gold_public_funds_monthly
+    return _published(spark, {"gold_public_funds_monthly": mart})["gold_public_funds_monthly"]
 
 
 def gold_risk_return(spark, base_dir):
@@ -118,6 +137,11 @@ def approx_investor_counts(spark, base_dir):
     return lp.approx_investor_counts(m.fact_transactions, m.silver_funds, m.dim_customer)
 
 
+def customer_first_last_activity(spark, base_dir):
+    m = _model(spark, base_dir)
+    return lp.customer_first_last_activity(m.fact_transactions, m.dim_customer)
+
+
 # ------------------------------------------------------------------ analyses
 def net_worth_trend(spark, base_dir):
     return qa.net_worth_trend(_model(spark, base_dir).fact_public_fund_monthly)
@@ -260,19 +284,27 @@ def top_return_risk(spark, base_dir):
 
 # ------------------------------------------------------------------ data quality
 def fund_report_validation(spark, base_dir):
-    return quality.fund_report_validation(read_raw(spark, base_dir, "fund_reports"))
+    reports = read_raw(spark, base_dir, "fund_reports")
+    _published(spark, {"quarantined_reports": fp.quarantined_report_lines(reports)})
+    return quality.fund_report_validation(reports)
 
 
 def ledger_validation(spark, base_dir):
-    return quality.ledger_validation(read_raw(spark, base_dir, "ledger_transactions"),
+    transactions = read_raw(spark, base_dir, "ledger_transactions")
+    _published(spark, {"quarantined_transactions": quality.ledger_quarantine(transactions)})
+    return quality.ledger_validation(transactions,
                                      read_raw(spark, base_dir, "ledger_funds"),
                                      read_raw(spark, base_dir, "ledger_customers"))
 
 
 def mart_reconciliation(spark, base_dir):
     m = _model(spark, base_dir)
-    return quality.mart_reconciliation(m.fact_transactions, m.gold_internal_flows_monthly,
-                                       m.gold_investor_profile_fund_type, m.gold_city_investment)
+    facts = _published(spark, {n: m.table(n) for n in ["dim_date", "dim_customer", "dim_fund",
+                                                       "fact_transactions"]})
+    marts = _published(spark, batch.build_marts(facts))
+    return quality.mart_reconciliation(
+        facts["fact_transactions"], marts["gold_internal_flows_monthly"],
+        marts["gold_investor_profile_fund_type"], marts["gold_city_investment"])
 
 
 # ------------------------------------------------------------------ batch runs
@@ -300,24 +332,24 @@ def ledger_batch_run(spark, base_dir):
 
 def mart_refresh(spark, base_dir):
     m = _model(spark, base_dir)
-    facts = {n: m.table(n) for n in GOLD_TABLES if not n.startswith("gold_")}
+    facts = _published(spark, {n: m.table(n) for n in GOLD_TABLES if not n.startswith("gold_")})
     return batch.mart_refresh(spark, facts, join_path(new_run_dir(spark, "marts"), "gold"))
 
 
 def load_warehouse(spark, base_dir):
     """Load the 14 gold tables into the warehouse and report their row counts there."""
-    m = _model(spark, base_dir)
+    gold = _gold_tables(spark, base_dir)
     run_dir = new_run_dir(spark, "warehouse")
-    loaded = load({n: m.table(n) for n in GOLD_TABLES}, _warehouse_url(spark, run_dir))
+    loaded = load({n: gold[n] for n in GOLD_TABLES}, _warehouse_url(spark, run_dir))
     return spark.createDataFrame(loaded, "table_name string, row_count bigint")
 
 
 def _published_marts(spark, base_dir):
     """Build the marts, write them to a run folder and load them into the warehouse."""
-    m = _model(spark, base_dir)
+    gold = _gold_tables(spark, base_dir)
     run_dir = new_run_dir(spark, "dashboard")
     gold_dir = join_path(run_dir, "gold")
-    paths = write_layer(m.marts(), gold_dir)
+    paths = write_layer({n: df for n, df in gold.items() if n.startswith("gold_")}, gold_dir)
     url = _warehouse_url(spark, run_dir)
     load({n: spark.read.parquet(p) for n, p in paths.items()}, url)
     return run_dir, gold_dir, url

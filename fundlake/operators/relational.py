@@ -1,28 +1,13 @@
-"""Relational helpers: guarded broadcast, semi-joins, first row per key, ranking."""
+"""Relational helpers: semi-joins, first row per key, unions and schema alignment."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest row count a lookup table may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
-    unchanged, so the join falls back to a shuffle join (which adaptive
-    execution may still turn into a broadcast once real sizes are known).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def keep_keys(df: DataFrame, key: str, keys: DataFrame | Iterable[str] | None) -> DataFrame:
     """Rows of ``df`` whose ``key`` is among ``keys`` (exact match).
 
@@ -73,13 +58,3 @@ def in_period(df: DataFrame, first, last, column: str = "month_start") -> DataFr
     if column not in df.columns:
         return df
     return df.where(F.col(column).between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-
-
-def sort_rows(df: DataFrame, *order: Column) -> DataFrame:
-    """Global sort by the given orders (use ``asc_nulls_last``/``desc_nulls_last``)."""
-    return df.orderBy(*order)
-
-
-def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
-    """The first ``k`` rows in ``order``; planned as a bounded top-k, not a full sort."""
-    return df.orderBy(*order).limit(k)

@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.functions.aggregates import date_sequence_key
-
 
 def ordered_return(df: DataFrame, entity: str, date_col: str, seq_col: str,
-                   value_col: str, out_col: str = "daily_return",
-                   segment_col: str | None = None) -> DataFrame:
+                   value_col: str, out_col: str = "daily_return") -> DataFrame:
     """Return of ``value_col`` over the previous row of the same entity.
 
     Rows are ordered by ``(date_col, seq_col)`` within each entity.  A NULL
@@ -19,37 +16,28 @@ def ordered_return(df: DataFrame, entity: str, date_col: str, seq_col: str,
     carried - 1, NULL on the entity's first row, when either carried value is
     NULL or when the previous one is 0.
 
-    The scan is segmented so that no task has to hold a whole entity.
-    ``segment_col`` (default ``date_col``) must be constant within a run of
-    consecutive dates, such as the date itself or its month.  Step one works
-    inside each (entity, segment); step two carries the last value of every
-    earlier segment forward over a table with one row per entity and segment,
-    whose size per entity is bounded by the calendar rather than by the data
-    volume.  That table is a partial aggregation of the input, and the join
-    back keeps the (entity, segment) partitioning of step one, so a following
-    aggregation by (entity, segment) needs no further shuffle.
+    The scan is segmented by date, so no task has to hold a whole entity.  Step one
+    works inside each (entity, date); step two carries the last value of every earlier
+    date forward over a table with one row per entity and date, whose size per entity is
+    bounded by the calendar rather than by the data volume.
     """
-    segment = segment_col or date_col
-    seg = Window.partitionBy(entity, segment).orderBy(date_col, seq_col)
+    seg = Window.partitionBy(entity, date_col).orderBy(seq_col)
     upto_here = seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (df
              .withColumn("_carry_local", F.last(value_col, ignorenulls=True).over(upto_here))
              .withColumn("_prev_local", F.lag("_carry_local").over(seg)))
 
-    # Last non-NULL value of each (entity, segment), reduced on the map side, so
-    # this branch shuffles at most one row per entity and segment from each task.
+    # Last non-NULL value of each (entity, date), reduced on the map side, so
+    # this branch shuffles at most one row per entity and date from each task.
     value = F.col(value_col)
-    seq_type = dict(df.dtypes)[seq_col]
-    order = (date_sequence_key(date_col, seq_col) if seq_type in ("bigint", "int")
-             else F.struct(date_col, seq_col))
-    segments = df.groupBy(entity, segment).agg(
-        F.max_by(value, F.when(value.isNotNull(), order)).alias("_seg_last"))
-    before = (Window.partitionBy(entity).orderBy(segment)
+    segments = df.groupBy(entity, date_col).agg(
+        F.max_by(value, F.when(value.isNotNull(), F.col(seq_col))).alias("_seg_last"))
+    before = (Window.partitionBy(entity).orderBy(date_col)
               .rowsBetween(Window.unboundedPreceding, -1))
     segments = segments.select(
-        entity, segment, F.last("_seg_last", ignorenulls=True).over(before).alias("_carry_in"))
+        entity, date_col, F.last("_seg_last", ignorenulls=True).over(before).alias("_carry_in"))
 
-    joined = local.join(segments, on=[entity, segment], how="left")
+    joined = local.join(segments, on=[entity, date_col], how="left")
     carried = F.coalesce(F.col("_carry_local"), F.col("_carry_in"))
     previous = F.coalesce(F.col("_prev_local"), F.col("_carry_in"))
     return (joined

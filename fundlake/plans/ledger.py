@@ -205,17 +205,33 @@ def approx_investor_counts(fact: DataFrame, funds: DataFrame, customers: DataFra
     """Profile and fund-type flows with an approximate distinct investor count.
 
     Same groups and flows as :func:`gold_investor_profile_fund_type`; the
-    distinct count is a HyperLogLog++ sketch (``approx_count_distinct``), which
-    merges partial sketches instead of shuffling customer ids.
+    distinct count is a HyperLogLog++ sketch (``approx_count_distinct``), of which each task
+    sends one per group.
     """
-    typed = fact.join(dim_fund(funds).select("fund_key", "fund_type"), "fund_key", "inner")
-    per_customer = _by_customer(typed, ["fund_type"])
-    rows = (per_customer
+    rows = (fact.join(dim_fund(funds).select("fund_key", "fund_type"), "fund_key", "inner")
             .join(_customer_attrs(customers, ["investor_profile"]), "customer_id", "inner")
             .where(F.col("investor_profile").isNotNull()))
     return (rows.groupBy("fund_type", "investor_profile")
-            .agg(*_flow_sums_of_sums(),
+            .agg(*_flow_sums(),
                  F.approx_count_distinct("customer_id", relative_error).alias("investor_count"),
-                 F.sum("_rows").alias("transaction_count"))
+                 F.count(F.lit(1)).alias("transaction_count"))
             .orderBy(F.col("fund_type").asc(), F.col("applications").desc(),
                      F.col("investor_profile").asc()))
+
+
+def customer_first_last_activity(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer: first and last trade month, number of active months and net position.
+
+    Customers who never traded have NULL months, no active month and a position of 0.
+    Trades are first reduced to one row per customer and month.
+    """
+    month = F.trunc(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), "month")
+    months = (fact.where(F.col("customer_id").isNotNull())
+              .groupBy("customer_id", month.alias("trade_month"))
+              .agg(F.sum("net_flow_amount").alias("net_flow")))
+    active = months.groupBy("customer_id").agg(
+        F.min("trade_month").alias("first_trade_month"),
+        F.max("trade_month").alias("last_trade_month"),
+        F.count("trade_month").alias("active_months"), F.sum("net_flow").alias("net_position"))
+    return (customers.select("customer_id").distinct().join(active, "customer_id", "left")
+            .fillna({"active_months": 0, "net_position": 0.0}))

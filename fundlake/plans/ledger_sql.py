@@ -27,8 +27,8 @@ FROM ledger_accounts
 SILVER_TRANSACTIONS = f"""
 SELECT transaction_id, account_id, customer_id, fund_key,
        {iso_date_sql('transaction_date')} AS transaction_date, transaction_type,
-       CASE WHEN regexp_full_match(amount, '\\s*[+-]?[0-9]+(\\.[0-9]+)?\\s*')
-            THEN CAST(regexp_replace(amount, '\\s', '', 'g') AS DOUBLE) ELSE 0.0 END AS amount,
+       CASE WHEN regexp_full_match(amount, ' *[+-]?[0-9]+(\\.[0-9]+)? *')
+            THEN CAST(trim(amount) AS DOUBLE) ELSE 0.0 END AS amount,
        ingested_at
 FROM ledger_transactions
 WHERE {iso_date_sql('transaction_date')} IS NOT NULL AND fund_key IS NOT NULL

@@ -84,9 +84,8 @@ def silver_market_daily(prices: DataFrame, start_date="2021-01-01", end_date="20
                    & F.col("close").isNotNull()
                    & (F.col("date") >= F.lit(_date(start_date)))
                    & (F.col("date") < F.lit(_date(end_date)))))
-    kept = kept.withColumn("month", month_start("date"))
-    returns = ordered_return(kept, "ticker", "date", "price_time", "close", segment_col="month")
-    return returns.select("date", "ticker", "close", "month", "daily_return", "price_time")
+    returns = ordered_return(kept, "ticker", "date", "price_time", "close")
+    return returns.select("date", "ticker", "close", month_start("date").alias("month"), "daily_return", "price_time")
 
 
 def silver_market_daily_table(market_daily: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The whole medallion model as lazily built DataFrames.
 
-:class:`Model` wires raw tables to every silver, gold and mart table.  Nothing
-runs until an action; each property is built once per model so a plan that
-uses a table twice shares one logical subtree (Spark then reuses exchanges).
+:class:`Model` wires raw tables to every silver, gold and mart table.  Each
+property is built once per model, so a plan that uses a table twice shares one
+logical subtree (Spark then reuses exchanges).
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundlake.plans import funds as fp
 from fundlake.plans import ledger as lp
 from fundlake.plans import markets as mp
 from fundlake.plans import marts as mt
-from fundlake.session import ensure_checkpoint_root
+from fundlake.session import join_path, new_run_dir
+from fundlake.sources.sinks import write_table
 from fundlake.sources.tables import RawTables
 
 SILVER_TABLES = ["silver_internal_customers", "silver_internal_accounts",
@@ -38,20 +38,23 @@ LEDGER_GOLD_TABLES = ["dim_date", "dim_customer", "dim_fund", "fact_transactions
 class Model:
     """Silver, gold and mart tables of one landing folder.
 
-    ``funds`` optionally restricts public reports and registry to chosen fund
-    ids (a DataFrame with a ``fund_cnpj`` column, broadcast into semi-joins).
-    With ``checkpoint_facts`` the monthly fund fact is checkpointed to the
-    folder named by ``spark.checkpoint.dir``.
+    The typed report lines and the monthly fund fact are written below the shared
+    checkpoint folder and read back, so report text is parsed once and a lost
+    executor costs no more than the step at hand.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, start_year: int = 2021,
-                 end_year: int = 2026, funds: DataFrame | None = None,
-                 checkpoint_facts: bool = True):
+                 end_year: int = 2026):
         self.spark = spark
-        self.checkpoint_facts = checkpoint_facts
         self.raw = RawTables(spark, base_dir)
         self.start_year, self.end_year = start_year, end_year
-        self.funds = funds
+
+    @cached_property
+    def run_dir(self) -> str:
+        return new_run_dir(self.spark, "model")
+
+    def _written(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        return self.spark.read.parquet(write_table(df, join_path(self.run_dir, name), partition_by))
 
     # ---------------------------------------------------------- ledger
     @cached_property
@@ -98,13 +101,8 @@ class Model:
     @cached_property
     def typed_reports(self) -> DataFrame:
         typed = fp.ingest_fund_reports(self.raw.fund_reports)
-        if self.funds is not None:
-            typed = typed.join(self._fund_keys, "fund_cnpj", "left_semi")
-        return typed
-
-    @cached_property
-    def _fund_keys(self) -> DataFrame:
-        return F.broadcast(self.funds.select("fund_cnpj").distinct())
+        return self._written("fund_reports_typed", typed.withColumn("report_month", fp.report_month()),
+                             ["report_month"]).drop("report_month")
 
     @cached_property
     def silver_fund_daily(self) -> DataFrame:
@@ -112,22 +110,13 @@ class Model:
 
     @cached_property
     def silver_registry(self) -> DataFrame:
-        registry = self.raw.fund_registry
-        if self.funds is not None:
-            registry = registry.join(
-                self._fund_keys.withColumnRenamed("fund_cnpj", "cnpj_fundo"),
-                "cnpj_fundo", "left_semi")
-        return fp.silver_registry(registry)
+        return fp.silver_registry(self.raw.fund_registry)
 
     @cached_property
     def fact_public_fund_monthly(self) -> DataFrame:
-        # One row per fund and month, reused by every public mart and answer:
-        # checkpointed to the shared folder so the daily chain runs once.
-        fact = fp.fact_public_fund_monthly(self.silver_fund_daily, self.silver_registry)
-        if self.checkpoint_facts:
-            ensure_checkpoint_root(self.spark)
-            fact = fact.checkpoint(eager=True)
-        return fact
+        # One row per fund and month, reused by every public mart and answer.
+        return self._written("fact_public_fund_monthly", fp.fact_public_fund_monthly(
+            self.silver_fund_daily, self.silver_registry))
 
     # ---------------------------------------------------------- macro and market
     @cached_property

@@ -32,7 +32,7 @@ SELECT check_name, row_count FROM (
       WHERE fund_key IS NOT NULL AND fund_key NOT IN (SELECT fund_key FROM ledger_funds))
     FROM ledger_transactions
   UNION ALL SELECT 'bad_amount', count(*) FILTER (
-      WHERE NOT coalesce(regexp_full_match(amount, '\\s*[+-]?[0-9]+(\\.[0-9]+)?\\s*'), false))
+      WHERE NOT coalesce(regexp_full_match(amount, ' *[+-]?[0-9]+(\\.[0-9]+)? *'), false))
     FROM ledger_transactions
   UNION ALL SELECT 'unknown_type', count(*) FILTER (
       WHERE NOT coalesce(transaction_type IN ('Aplicacao', 'Resgate'), false))

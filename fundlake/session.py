@@ -79,16 +79,6 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return join_path(ensure_checkpoint_root(spark), "fundlake", purpose, uuid.uuid4().hex[:12])
 
 
-def stage_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``path`` and read it back.
-
-    Used to cut long lineages: a lost executor then recomputes from the written
-    table instead of from the raw inputs.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def join_path(root: str, *parts: str) -> str:
     """Join path parts; works for local paths and URIs such as ``s3a://``."""
     if "://" in root:

@@ -44,20 +44,6 @@ def write_layer(tables: Mapping[str, DataFrame], layer_dir: str) -> dict[str, st
     return {name: write_table(df, join_path(layer_dir, name)) for name, df in tables.items()}
 
 
-def write_csv_layer(tables: Mapping[str, DataFrame], layer_dir: str) -> dict[str, str]:
-    """Replace each table as headed CSV below ``layer_dir`` (for spreadsheet users)."""
-    out = {}
-    for name, df in tables.items():
-        path = join_path(layer_dir, name)
-        df.write.mode("overwrite").option("header", True).csv(path)
-        out[name] = path
-    return out
-
-
-def read_layer_table(spark: SparkSession, layer_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(join_path(layer_dir, name))
-
-
 def load_warehouse(tables: Mapping[str, DataFrame], url: str, driver: str | None = None
                    ) -> list[tuple[str, int]]:
     """Replace each given table in the warehouse; returns (table_name, rows after the load).
@@ -82,22 +68,22 @@ def warehouse_tables(spark: SparkSession, url: str, driver: str | None = None
     """Lower-case names of the warehouse's tables, or ``None`` when it is unreachable.
 
     The catalogue is read from ``information_schema`` (PostgreSQL and most
-    databases), Derby's ``sys.systables`` or SQLite's ``sqlite_master``.
+    databases), Derby's ``sys.systables`` or SQLite's ``sqlite_master``; the
+    database's own system tables do not count.
     """
-    opts = jdbc_options(url, driver)
-    queries = [
-        "SELECT table_name AS name FROM information_schema.tables "
-        "WHERE table_type IN ('BASE TABLE', 'TABLE')",
-        "SELECT tablename AS name FROM sys.systables WHERE tabletype = 'T'",
-        "SELECT name FROM sqlite_master WHERE type = 'table'",
-    ]
-    for q in queries:
-        try:
-            rows = spark.read.format("jdbc").options(**opts, query=q).load().collect()
-        except Exception:
-            continue
-        return {str(r[0]).lower() for r in rows}
-    return None
+    if url.startswith("jdbc:derby:"):
+        query = "SELECT tablename AS name FROM sys.systables WHERE tabletype = 'T'"
+    elif url.startswith("jdbc:sqlite:"):
+        query = "SELECT name FROM sqlite_master WHERE type = 'table'"
+    else:
+        query = ("SELECT table_name AS name FROM information_schema.tables "
+                 "WHERE table_type IN ('BASE TABLE', 'TABLE') AND lower(table_schema) NOT IN "
+                 "('information_schema', 'pg_catalog', 'mysql', 'performance_schema', 'sys')")
+    try:
+        rows = spark.read.format("jdbc").options(**jdbc_options(url, driver), query=query).load().collect()
+    except Exception:
+        return None
+    return {str(r[0]).lower() for r in rows}
 
 
 def read_mart(spark: SparkSession, name: str, warehouse_url: str | None = None,

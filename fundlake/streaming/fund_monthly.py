@@ -15,8 +15,8 @@ therefore:
 4. writes new versions of the output and of the carry table: the previous
    version without the rebuilt fund months, plus the rebuilt ones.
 
-The work of a batch grows with the months it touches, not with the length of
-the stream.  Versions are numbered by batch id, so the previous version of
+Lines are read only for the months from the earliest touched one on; the two
+version tables are copied whole.  Versions are numbered by batch id, so the previous version of
 batch ``n`` is ``n - 1`` and a replayed batch rewrites the same version.
 """
 
@@ -41,6 +41,9 @@ FACT_SCHEMA = ("fund_cnpj string, month_start date, net_worth double, "
                "quota_holders bigint, monthly_return double, volatility double, "
                "public_fund_name string")
 CARRY_SCHEMA = "fund_cnpj string, month_start date, last_share_value double"
+LINE_SCHEMA = ("fund_cnpj string, date date, total_assets double, share_value double, "
+               "net_worth double, daily_application double, daily_redemption double, "
+               "quota_holders bigint, source_file string, line_no bigint, month_start date")
 
 
 def version_path(root: str, version: int) -> str:
@@ -99,29 +102,29 @@ def update_fund_monthly(batch: DataFrame, batch_id: int, state_dir: str, output_
     typed = fp.ingest_fund_reports(batch).withColumn("month_start", month_start("date"))
     typed.write.mode("overwrite").partitionBy("month_start").parquet(
         join_path(store_dir, f"batch={batch_id}"))
-    new_lines = spark.read.parquet(join_path(store_dir, f"batch={batch_id}"))
+    new_lines = spark.read.schema(LINE_SCHEMA).parquet(join_path(store_dir, f"batch={batch_id}"))
     touched = new_lines.groupBy("fund_cnpj").agg(F.min("month_start").alias("from_month"))
     earliest = touched.agg(F.min("from_month")).first()[0]
     if earliest is None:
         # Nothing usable arrived: the new versions equal the previous ones.
         for root, schema in ((output_dir, FACT_SCHEMA), (carry_dir, CARRY_SCHEMA)):
-            same = (spark.read.parquet(version_path(root, batch_id - 1)) if batch_id > 0
+            same = (spark.read.schema(schema).parquet(version_path(root, batch_id - 1)) if batch_id > 0
                     else spark.createDataFrame([], schema))
             same.write.mode("overwrite").parquet(version_path(root, batch_id))
         return
-    recent = (spark.read.parquet(store_dir)
+    recent = (spark.read.schema(LINE_SCHEMA + ", batch bigint").parquet(store_dir)
               .where((F.col("batch") <= F.lit(batch_id))
                      & (F.col("month_start") >= F.lit(earliest)))
               .join(touched, "fund_cnpj", "inner")
               .where(F.col("month_start") >= F.col("from_month"))
               .drop("batch", "from_month", "month_start"))
-    carry_prev = (spark.read.parquet(version_path(carry_dir, batch_id - 1))
+    carry_prev = (spark.read.schema(CARRY_SCHEMA).parquet(version_path(carry_dir, batch_id - 1))
                   if batch_id > 0 else None)
     daily = recompute_from(recent, seeds_from_carry(carry_prev, touched))
     rebuilt = fp.fact_public_fund_monthly(daily, registry)
     carry_new = month_carry(daily)
     if batch_id > 0:
-        previous = spark.read.parquet(version_path(output_dir, batch_id - 1))
+        previous = spark.read.schema(FACT_SCHEMA).parquet(version_path(output_dir, batch_id - 1))
         rebuilt = _replace_touched(previous, touched, rebuilt, FACT_COLUMNS)
         carry_new = _replace_touched(carry_prev, touched, carry_new, CARRY_COLUMNS)
     carry_new.write.mode("overwrite").parquet(version_path(carry_dir, batch_id))
@@ -153,4 +156,4 @@ def start_fund_monthly_stream(spark: SparkSession, source_dir: str, registry: Da
 
 def read_fund_monthly(spark: SparkSession, output_dir: str, version: int) -> DataFrame:
     """The monthly fact as of a version (the last finished batch id)."""
-    return spark.read.parquet(version_path(output_dir, version))
+    return spark.read.schema(FACT_SCHEMA).parquet(version_path(output_dir, version))

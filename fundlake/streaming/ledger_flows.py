@@ -26,7 +26,7 @@ def ledger_flow_updates(transactions: DataFrame, calendar: DataFrame, funds: Dat
     """Streaming (or batch) monthly flows per fund, as in the monthly ledger mart."""
     fact = lp.fact_transactions(lp.silver_ledger_transactions(transactions))
     cal = F.broadcast(calendar.select("date_key", "month_start", "year", "month"))
-    names = F.broadcast(lp.dim_fund(funds))
+    names = lp.dim_fund(funds)
     rows = (fact.join(cal, "date_key", "inner").join(names, "fund_key", "left")
             .where(F.col("fund_name").isNotNull() & F.col("fund_type").isNotNull()))
     return (rows.groupBy("month_start", "year", "month", "fund_key", "fund_name", "fund_type")

@@ -36,11 +36,21 @@ def test_plans_stay_in_the_jvm_with_partitioned_windows(spark, job):
 
 
 def test_monthly_fund_fact_uses_hash_aggregation(spark):
-    m = Model(spark, data_dir("sf0.001"), checkpoint_facts=False)
+    m = Model(spark, data_dir("sf0.001"))
     plan = physical(funds.fund_monthly_measures(m.silver_fund_daily))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_daily_returns_are_split_by_date(spark):
+    plan = physical(Model(spark, data_dir("sf0.001")).silver_fund_daily)
+    assert any("fund_cnpj" in keys and "date" in keys for keys in WINDOW.findall(plan))
+
+
+def test_ledger_checks_scan_the_transactions_three_times(spark):
+    plan = physical(jobs.ledger_validation(spark, data_dir("sf0.001")))
+    assert sum("FileScan parquet" in s and "ledger_transactions" in s for s in plan.split("\n")) == 3
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = physical(jobs.gold_city_investment(spark, data_dir("sf0.001")))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line]

@@ -18,6 +18,7 @@ from fundlake.functions import (
     is_named_fund,
     parse_report_number,
 )
+from fundlake.functions.parsing import parse_dot_number, parse_ledger_amount
 from fundlake.operators.reshape import pivot_series
 from fundlake.operators.windows import ordered_return
 from fundlake.plans import analyses, dashboard, funds, ledger, markets, marts
@@ -40,6 +41,29 @@ def test_number_rule_accepts_both_marks(spark):
     assert got == [1.5, 1.5, None, None, None, 7.0, None, None]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\u0085", "\u2028", "\t"])
+def test_number_rules_reject_line_ends(spark, end):
+    df = spark.createDataFrame([("12" + end,)], "v string")
+    got = df.select(parse_report_number("v"), parse_dot_number("v"), parse_ledger_amount("v")).first()
+    assert tuple(got) == (None, None, 0.0)
+
+
+def test_last_value_orders_by_any_line_number(spark):
+    rows = [("F", D(2021, 1, 4), 1.0, 10.0, 1 << 62), ("F", D(2021, 1, 4), 1.0, 20.0, (1 << 62) + 1),
+            ("F", D(2021, 1, 3), 1.0, 30.0, (1 << 63) - 1)]
+    month = funds.fund_monthly_measures(funds.silver_fund_daily(typed(spark, rows))).first()
+    assert month.net_worth == 20.0
+
+
+def test_customer_activity(spark):
+    fact = spark.createDataFrame([(1, 20201231, 5.0), (1, 20210105, -7.0), (1, 20210120, 1.0),
+                                  (None, 20210101, 9.0), (3, 20210101, 9.0)],
+                                 "customer_id bigint, date_key int, net_flow_amount double")
+    customers = spark.createDataFrame([(1,), (2,)], "customer_id bigint")
+    got = ledger.customer_first_last_activity(fact, customers).orderBy("customer_id").collect()
+    assert [tuple(r) for r in got] == [(1, D(2020, 12, 1), D(2021, 1, 1), 2, -1.0), (2, None, None, 0, 0.0)]
+
+
 def test_share_value_return_carries_nulls_forward(spark):
     df = typed(spark, [("F", D(2021, 1, 4), 100.0, 1.0, 1), ("F", D(2021, 1, 5), None, 1.0, 2),
                        ("F", D(2021, 1, 6), 110.0, 1.0, 3)])
@@ -76,8 +100,7 @@ def test_published_sample_fund_month(spark):
     assert month.net_worth == 16118867705.24
 
 
-@pytest.mark.parametrize("segment", [None, "month"])
-def test_segmented_return_matches_direct_scan(spark, segment):
+def test_segmented_return_matches_direct_scan(spark):
     # Made-up lines of three funds over many days, with nulls, zeros, subclass
     # lines on one day and exact duplicate lines.
     rnd = random.Random(7)
@@ -91,9 +114,8 @@ def test_segmented_return_matches_direct_scan(spark, segment):
                 if rnd.random() < 0.1:
                     rows.append(rows[-1])
     rnd.shuffle(rows)
-    lines = typed(spark, rows).withColumn("month", F.trunc("date", "month"))
-    got = (ordered_return(lines, "fund_cnpj", "date", "line_no", "share_value",
-                          segment_col=segment)
+    lines = typed(spark, rows)
+    got = (ordered_return(lines, "fund_cnpj", "date", "line_no", "share_value")
            .select("fund_cnpj", "line_no", "daily_return").toPandas())
     pdf = pd.DataFrame(rows, columns=["fund", "date", "v", "nw", "line_no"])
     pdf = pdf.sort_values(["fund", "date", "line_no"], kind="stable")

@@ -42,9 +42,13 @@ def test_report_archives_with_two_layouts(spark, scratch_dir):
         fh.write(";".join(new) + "\n")
         fh.write(";".join(["SC1", "10.000.000/0001-00", "2024-02-01", "1,815", "1", "1", "0", "0",
                            "8"]) + "\n")
+    with open(os.path.join(scratch_dir, "inf_diario_fi_202402_b.csv"), "w") as fh:
+        fh.write("CNPJ_FUNDO;DT_COMPTC\n;2024-02-02\n")
     raw = scan_report_files(spark, scratch_dir)
+    numbers = raw.orderBy("source_file", "dt_comptc").toPandas()["line_no"]
+    assert numbers.is_monotonic_increasing and numbers.is_unique
     rows = {(r.source_file, r.dt_comptc): r for r in raw.collect()}
-    assert len(rows) == 4
+    assert len(rows) == 5
     assert rows[("inf_diario_fi_202312.csv", "2023-12-28")].cnpj_fundo == "10.000.000/0001-00"
     assert rows[("inf_diario_fi_202401.csv", "2024-01-02")].cnpj_fundo_classe == \
         "10.000.000/0001-00"
