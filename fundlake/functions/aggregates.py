@@ -63,3 +63,22 @@ def log_compound_return(r: Column | str) -> Column:
 def safe_ratio(a: Column | str, b: Column | str) -> Column:
     """a / b, NULL when b is 0 or NULL."""
     return F.try_divide(_col(a), _col(b))
+
+
+def _pairs(a: Column | str, b: Column | str) -> tuple[Column, Column]:
+    """Both values where neither is NULL, else NULL for both."""
+    a, b = _col(a), _col(b)
+    return F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
+
+
+def correlation(a: Column | str, b: Column | str) -> Column:
+    """Pearson correlation over the pairs without NULL; NULL when a side does not vary."""
+    x, y = _pairs(a, b)
+    return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)),
+                  F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
+def slope(y: Column | str, x: Column | str) -> Column:
+    """Change of ``y`` for each unit of ``x`` (least squares); NULL when ``x`` does not vary."""
+    x, y = _pairs(x, y)
+    return F.when(F.min(x) < F.max(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))

@@ -13,6 +13,7 @@ from fundlake.plans import analyses as qa
 from fundlake.plans import batch
 from fundlake.plans import dashboard as db
 from fundlake.plans import funds as fp
+from fundlake.plans import gold_catalog
 from fundlake.plans import ledger as lp
 from fundlake.plans import quality
 from fundlake.plans.model import GOLD_TABLES, LEDGER_SILVER_TABLES, Model
@@ -142,6 +143,11 @@ def customer_first_last_activity(spark, base_dir):
     return lp.customer_first_last_activity(m.fact_transactions, m.dim_customer)
 
 
+def investor_cohort_retention(spark, base_dir):
+    m = _model(spark, base_dir)
+    return lp.investor_cohort_retention(m.fact_transactions, m.dim_customer)
+
+
 # ------------------------------------------------------------------ analyses
 def net_worth_trend(spark, base_dir):
     return qa.net_worth_trend(_model(spark, base_dir).fact_public_fund_monthly)
@@ -189,6 +195,12 @@ def max_drawdown(spark, base_dir):
     return qa.max_drawdown(_model(spark, base_dir).gold_public_funds_monthly)
 
 
+def fund_macro_market_relation(spark, base_dir):
+    m = _model(spark, base_dir)
+    return qa.fund_macro_market_relation(m.fact_public_fund_monthly, m.fact_macro_monthly,
+                                         m.fact_market_monthly)
+
+
 # ------------------------------------------------------------------ fund choice
 def select_top_funds(spark, base_dir, n: int = 80):
     return fp.select_top_funds(read_raw(spark, base_dir, "fund_reports"), n)
@@ -289,6 +301,16 @@ def fund_report_validation(spark, base_dir):
     return quality.fund_report_validation(reports)
 
 
+def public_fund_coverage(spark, base_dir):
+    m = _model(spark, base_dir)
+    return fp.public_fund_coverage(m.typed_reports, m.silver_registry)
+
+
+def fund_month_revisions(spark, base_dir):
+    m = _model(spark, base_dir)
+    return fp.fund_month_revisions(m.typed_reports, m.silver_registry)
+
+
 def ledger_validation(spark, base_dir):
     transactions = read_raw(spark, base_dir, "ledger_transactions")
     _published(spark, {"quarantined_transactions": quality.ledger_quarantine(transactions)})
@@ -330,6 +352,22 @@ def ledger_batch_run(spark, base_dir):
                                batch.RunConfig(skip_public=True))
 
 
+def gold_sql_catalog(spark, base_dir):
+    """Run the batch, register its gold tables for SQL and list their columns."""
+    run_dir = new_run_dir(spark, "catalog")
+    batch.medallion_run(spark, base_dir, run_dir, None)
+    return gold_catalog.describe_columns(
+        spark, gold_catalog.register_gold_tables(spark, join_path(run_dir, "gold")))
+
+
+def gold_integrity_check(spark, base_dir):
+    """Run the batch and count the rows that break the keys and references of its gold tables."""
+    run_dir = new_run_dir(spark, "integrity")
+    batch.medallion_run(spark, base_dir, run_dir, None)
+    gold = {n: spark.read.parquet(join_path(run_dir, "gold", n)) for n in GOLD_TABLES}
+    return gold_catalog.check_integrity(gold, join_path(run_dir, "violations"))
+
+
 def mart_refresh(spark, base_dir):
     m = _model(spark, base_dir)
     facts = _published(spark, {n: m.table(n) for n in GOLD_TABLES if not n.startswith("gold_")})

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.functions.aggregates import log_compound_return, safe_ratio
+from fundlake.functions.aggregates import correlation, log_compound_return, safe_ratio, slope
 from fundlake.plans.ledger import FIXED_INCOME, dim_fund
 from fundlake.plans.marts import INDEX_TICKER, LISTED_FUND_TICKER
 
@@ -137,3 +137,20 @@ def max_drawdown(public_monthly: DataFrame) -> DataFrame:
                     F.col("w.month_start").alias("trough_month"),
                     F.col("w.peak").alias("peak_index"))
             .orderBy(F.col("max_drawdown").asc_nulls_last(), F.col("fund_cnpj")))
+
+
+def fund_macro_market_relation(public_monthly: DataFrame, macro: DataFrame, market: DataFrame) -> DataFrame:
+    """Per public fund: how its monthly return moves with inflation, Selic and the stock index.
+
+    Each measure uses the months in which both of its values are known.
+    """
+    rates = macro.select("month_start", "ipca_monthly_pct", "selic_monthly_pct")
+    index = market.where(F.col("ticker") == INDEX_TICKER).select(
+        "month_start", F.col("monthly_return").alias("index_return"))
+    rows = public_monthly.join(rates, "month_start", "left").join(index, "month_start", "left")
+    return rows.groupBy("fund_cnpj", "public_fund_name").agg(
+        F.count("monthly_return").alias("return_months"),
+        correlation("monthly_return", "ipca_monthly_pct").alias("ipca_correlation"),
+        correlation("monthly_return", "selic_monthly_pct").alias("selic_correlation"),
+        correlation("monthly_return", "index_return").alias("ibovespa_correlation"),
+        slope("monthly_return", "index_return").alias("ibovespa_beta"))

@@ -27,7 +27,7 @@ from fundlake.functions.parsing import (
     parse_report_number,
     parse_whole_number,
 )
-from fundlake.functions.text import is_named_fund
+from fundlake.functions.text import is_cnpj_shaped, is_named_fund, strip_unicode
 from fundlake.operators.relational import first_per_key, keep_keys
 from fundlake.operators.windows import ordered_return
 
@@ -239,3 +239,56 @@ def require_report_months(coverage: DataFrame) -> DataFrame:
                             for r in rows)
         raise RuntimeError(f"report months missing outside the as_of year:\n{listing}")
     return coverage
+
+
+NAME_OUTCOMES = ["no_registry", "no_name", "id_as_name", "named"]
+
+
+def public_fund_coverage(typed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Reporting funds, their lines and latest net worth, by what the registry says of their name.
+
+    Only ``named`` funds reach the monthly fact.  All four outcomes are listed, also
+    when no fund has them.
+    """
+    per_fund = typed.groupBy("fund_cnpj").agg(
+        F.count(F.lit(1)).alias("lines"),
+        last_non_null("net_worth", date_sequence_key("date", "line_no")).alias("worth"))
+    known = registry.select("fund_cnpj", strip_unicode("public_fund_name").alias("name"),
+                            F.lit(True).alias("registered"))
+    name = F.col("name")
+    outcome = (F.when(F.col("registered").isNull(), "no_registry")
+               .when(name.isNull() | (name == ""), "no_name")
+               .when((name == strip_unicode("fund_cnpj")) | is_cnpj_shaped(name), "id_as_name")
+               .otherwise("named"))
+    found = per_fund.join(known, "fund_cnpj", "left").groupBy(outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("funds"), F.sum("lines").alias("lines"), F.sum("worth").alias("worth"))
+    outcomes = typed.sparkSession.createDataFrame([(o,) for o in NAME_OUTCOMES], "outcome string")
+    return outcomes.join(found, "outcome", "left").select(
+        "outcome", F.coalesce("funds", F.lit(0)).alias("fund_count"),
+        F.coalesce("lines", F.lit(0)).alias("line_count"),
+        F.coalesce("worth", F.lit(0.0)).alias("net_worth"))
+
+
+def fund_month_revisions(typed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Months of named funds that later report files changed, as first published and as now.
+
+    A line is late when its file's month is after the month of its date.  The first
+    figures are NULL when every line is late.
+    """
+    order = date_sequence_key("date", "line_no")
+    late = F.coalesce(report_month() > F.date_format("date", "yyyyMM"), F.lit(False))
+    flow = (F.coalesce("daily_application", F.lit(0.0)) - F.coalesce("daily_redemption", F.lit(0.0)))
+    lines = typed.select("fund_cnpj", month_start("date").alias("month_start"), late.alias("late"),
+                         "net_worth", "quota_holders", flow.alias("flow"), order.alias("order"))
+
+    def on_time(column: str) -> F.Column:
+        return F.when(~F.col("late"), F.col(column))
+
+    months = lines.groupBy("fund_cnpj", "month_start").agg(
+        F.count_if("late").alias("late_lines"),
+        last_non_null(on_time("net_worth"), "order").alias("first_net_worth"),
+        last_non_null("net_worth", "order").alias("final_net_worth"),
+        last_non_null(on_time("quota_holders"), "order").alias("first_quota_holders"),
+        last_non_null("quota_holders", "order").alias("final_quota_holders"),
+        F.sum(on_time("flow")).alias("first_net_flow"), F.sum("flow").alias("final_net_flow"))
+    return months.where("late_lines > 0").join(named_funds(registry), "fund_cnpj", "left_semi")

@@ -124,3 +124,35 @@ SELECT_TOP_FUNDS_SQL = with_stages([("usable_lines", USABLE_LINES)], TOP_FUNDS)
 SELECTED_FUND_REPORTS_SQL = with_stages(
     [("usable_lines", USABLE_LINES), ("top_funds", TOP_FUNDS), ("typed_reports", TYPED_REPORTS)],
     "SELECT * FROM typed_reports WHERE fund_cnpj IN (SELECT fund_cnpj FROM top_funds)")
+
+PUBLIC_FUND_COVERAGE_SQL = with_stages(FUND_STAGES[:1] + FUND_STAGES[2:3] + [
+    ("per_fund", """
+SELECT fund_cnpj, count(*) AS lines,
+       arg_max(net_worth, (date, line_no)) FILTER (WHERE net_worth IS NOT NULL) AS worth
+FROM typed_reports GROUP BY fund_cnpj"""),
+    ("outcomes", f"""
+SELECT p.*, CASE WHEN r.fund_cnpj IS NULL THEN 'no_registry'
+                 WHEN coalesce({strip_sql('r.public_fund_name')}, '') = '' THEN 'no_name'
+                 WHEN {named_fund_sql('r.public_fund_name', 'r.fund_cnpj')} THEN 'named'
+                 ELSE 'id_as_name' END AS outcome
+FROM per_fund p LEFT JOIN silver_registry r ON p.fund_cnpj = r.fund_cnpj""")], """
+SELECT o.outcome, count(fund_cnpj) AS fund_count, CAST(coalesce(sum(lines), 0) AS BIGINT) AS line_count,
+       coalesce(sum(worth), 0) AS net_worth
+FROM (VALUES ('no_registry'), ('no_name'), ('id_as_name'), ('named')) o(outcome)
+LEFT JOIN outcomes USING (outcome) GROUP BY o.outcome""")
+
+FUND_MONTH_REVISIONS_SQL = with_stages(FUND_STAGES + [("lines", """
+SELECT *, coalesce(nullif(regexp_extract(source_file, 'inf_diario_fi_([0-9]{6})', 1), '')
+                   > strftime(date, '%Y%m'), false) AS late,
+       CAST(date_trunc('month', date) AS DATE) AS month_start
+FROM typed_reports""")], """
+SELECT f.fund_cnpj, f.month_start, count(*) FILTER (WHERE late) AS late_lines,
+       arg_max(l.net_worth, (date, line_no)) FILTER (WHERE NOT late AND l.net_worth IS NOT NULL) AS first_net_worth,
+       any_value(f.net_worth) AS final_net_worth,
+       arg_max(l.quota_holders, (date, line_no)) FILTER (WHERE NOT late AND l.quota_holders IS NOT NULL)
+         AS first_quota_holders,
+       any_value(f.quota_holders) AS final_quota_holders,
+       sum(coalesce(daily_application, 0) - coalesce(daily_redemption, 0)) FILTER (WHERE NOT late) AS first_net_flow,
+       any_value(f.monthly_net_flow) AS final_net_flow
+FROM fact_public_fund_monthly f JOIN lines l ON f.fund_cnpj = l.fund_cnpj AND f.month_start = l.month_start
+GROUP BY f.fund_cnpj, f.month_start HAVING count(*) FILTER (WHERE late) > 0""")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.calendar import date_key, month_name, month_start
@@ -219,15 +219,18 @@ def approx_investor_counts(fact: DataFrame, funds: DataFrame, customers: DataFra
                      F.col("investor_profile").asc()))
 
 
+def _trade_month() -> Column:
+    return F.trunc(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), "month")
+
+
 def customer_first_last_activity(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer: first and last trade month, number of active months and net position.
 
     Customers who never traded have NULL months, no active month and a position of 0.
     Trades are first reduced to one row per customer and month.
     """
-    month = F.trunc(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), "month")
     months = (fact.where(F.col("customer_id").isNotNull())
-              .groupBy("customer_id", month.alias("trade_month"))
+              .groupBy("customer_id", _trade_month().alias("trade_month"))
               .agg(F.sum("net_flow_amount").alias("net_flow")))
     active = months.groupBy("customer_id").agg(
         F.min("trade_month").alias("first_trade_month"),
@@ -235,3 +238,24 @@ def customer_first_last_activity(fact: DataFrame, customers: DataFrame) -> DataF
         F.count("trade_month").alias("active_months"), F.sum("net_flow").alias("net_position"))
     return (customers.select("customer_id").distinct().join(active, "customer_id", "left")
             .fillna({"active_months": 0, "net_position": 0.0}))
+
+
+def investor_cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """How many investors who began in a month still trade in each month after it.
+
+    Trades are first reduced to one row per customer and month, so the window over a
+    customer sees at most as many rows as there are months.
+    """
+    months = (fact.select("customer_id", _trade_month().alias("trade_month")).distinct()
+              .join(customers.select("customer_id"), "customer_id", "left_semi"))
+    cohort = months.withColumn("cohort_month", F.min("trade_month").over(Window.partitionBy("customer_id")))
+    since = ((F.year("trade_month") - F.year("cohort_month")) * 12
+             + F.month("trade_month") - F.month("cohort_month"))
+    active = cohort.groupBy("cohort_month", since.alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    # Every member of a cohort trades in its first month.
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since_first", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention_rate"))

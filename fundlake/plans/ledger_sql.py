@@ -117,3 +117,13 @@ GOLD_INTERNAL_FLOWS_MONTHLY_SQL = with_stages(LEDGER_STAGES, GOLD_INTERNAL_FLOWS
 GOLD_INVESTOR_PROFILE_FUND_TYPE_SQL = with_stages(LEDGER_STAGES, GOLD_INVESTOR_PROFILE_FUND_TYPE)
 GOLD_CITY_INVESTMENT_SQL = with_stages(LEDGER_STAGES, GOLD_CITY_INVESTMENT)
 APPROX_INVESTOR_COUNTS_SQL = GOLD_INVESTOR_PROFILE_FUND_TYPE_SQL
+
+INVESTOR_COHORT_RETENTION_SQL = with_stages(LEDGER_STAGES + [
+    ("trades", """
+SELECT DISTINCT customer_id, date_trunc('month', strptime(CAST(date_key AS VARCHAR), '%Y%m%d')) AS m
+FROM fact_transactions WHERE customer_id IN (SELECT customer_id FROM dim_customer)"""),
+    ("cohorts", "SELECT customer_id, min(m) AS c FROM trades GROUP BY customer_id"),
+    ("sizes", "SELECT c, count(*) AS cohort_size FROM cohorts GROUP BY c")], """
+SELECT CAST(c AS DATE) AS cohort_month, CAST(date_diff('month', c, m) AS INTEGER) AS months_since_first,
+       cohort_size, count(*) AS active_customers, count(*) / cohort_size AS retention_rate
+FROM trades JOIN cohorts USING (customer_id) JOIN sizes USING (c) GROUP BY c, m, cohort_size""")

@@ -58,6 +58,9 @@ CASES = [
     (jobs.market_returns, analyses_sql.MARKET_RETURNS_SQL),
     (jobs.return_risk_mean, analyses_sql.RETURN_RISK_MEAN_SQL),
     (jobs.max_drawdown, analyses_sql.MAX_DRAWDOWN_SQL),
+    (jobs.public_fund_coverage, funds_sql.PUBLIC_FUND_COVERAGE_SQL),
+    (jobs.fund_month_revisions, funds_sql.FUND_MONTH_REVISIONS_SQL),
+    (jobs.investor_cohort_retention, ledger_sql.INVESTOR_COHORT_RETENTION_SQL),
     (jobs.period_bounds, dashboard_sql.PERIOD_BOUNDS_SQL),
     (jobs.latest_fund_month, dashboard_sql.LATEST_FUND_MONTH_SQL),
     (jobs.overview_kpis, dashboard_sql.OVERVIEW_KPIS_SQL),
