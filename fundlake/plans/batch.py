@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.operators.relational import union_by_name
 from fundlake.plans import dashboard as db
 from fundlake.plans import funds as fp
 from fundlake.plans import ledger as lp
@@ -35,7 +36,13 @@ from fundlake.sources.sinks import (
     write_layer,
     write_table,
 )
-from fundlake.sources.files import scan_report_files
+from fundlake.sources.files import (
+    prices_from_wide,
+    report_file_months,
+    scan_registry_csv,
+    scan_report_files,
+    scan_series_json,
+)
 from fundlake.sources.tables import RawTables
 
 LAYER_SUMMARY = "layer string, table_name string, row_count bigint"
@@ -119,14 +126,58 @@ def mart_refresh(spark: SparkSession, gold: dict[str, DataFrame], gold_dir: str)
     return spark.createDataFrame(rows, "mart string, row_count bigint").orderBy("mart")
 
 
+@dataclass(frozen=True)
+class RawFiles:
+    """Where the published files and the landed ledger tables of a batch run are.
+
+    ``reports_dir`` holds one archive or CSV file per month, ``series`` maps a series code
+    to its JSON file, ``prices_csv`` has a date column and one column per ticker.
+    """
+
+    reports_dir: str
+    registry_csv: str
+    series: dict[int, str]
+    prices_csv: str
+    ledger_dir: str
+
+
+def medallion_run_from_files(spark: SparkSession, files: RawFiles, out_root: str,
+                             warehouse_url: str | None, config: RunConfig = RunConfig()) -> DataFrame:
+    """:func:`medallion_run` from published files, reading only the months of the period.
+
+    The files are unpacked once, into landed tables below ``out_root``.  A missing report
+    file of a year before the ``as_of`` year stops the run before anything is written.
+    """
+    months = [f"{m:%Y%m}" for m in fp.report_months(config.start_year, config.end_year, config.as_of)]
+    present = report_file_months(spark, files.reports_dir)
+    missing = [m for m in months if m not in present and int(m[:4]) < config.as_of.year]
+    if missing:
+        raise RuntimeError(f"report files missing for {', '.join(missing)}")
+    ledger = RawTables(spark, files.ledger_dir)
+    tables = {
+        "fund_reports": scan_report_files(spark, files.reports_dir, f"inf_diario_fi_{{{','.join(months)}}}*"),
+        "fund_registry": scan_registry_csv(spark, files.registry_csv),
+        "macro_series": union_by_name([scan_series_json(spark, path, code) for code, path in files.series.items()]),
+        "market_prices": prices_from_wide(spark.read.option("header", True).csv(files.prices_csv)),
+        **{n: getattr(ledger, n) for n in ["ledger_funds", "ledger_customers", "ledger_accounts", "ledger_transactions"]},
+    }
+    landed_dir = join_path(out_root, "landed")
+    write_layer({f"{name}.parquet": df for name, df in tables.items()}, landed_dir)
+    return medallion_run(spark, landed_dir, out_root, warehouse_url, config)
+
+
 def medallion_run(spark: SparkSession, raw_dir: str, out_root: str,
                   warehouse_url: str | None, config: RunConfig = RunConfig()) -> DataFrame:
     """The whole job: quarantine, bronze ledger copy, chosen funds, silver, gold, marts, warehouse.
 
-    With ``skip_public`` only the ledger tables are built (4 silver, 7 gold).
-    Returns one row per written silver and gold table with its row count.
+    Report files count from January of the first year to the earlier of December of the
+    last year and the ``as_of`` month.  With ``skip_public`` only the ledger tables are
+    built (4 silver, 7 gold).  Returns one row per written silver and gold table with its
+    row count.
     """
     raw = RawTables(spark, raw_dir)
+    reports = None if config.skip_public else fp.reports_of_months(
+        raw.fund_reports, fp.report_months(config.start_year, config.end_year, config.as_of))
     bronze_dir = join_path(out_root, "bronze")
     silver_dir = join_path(out_root, "silver")
     gold_dir = join_path(out_root, "gold")
@@ -136,7 +187,7 @@ def medallion_run(spark: SparkSession, raw_dir: str, out_root: str,
     write_table(qp.ledger_quarantine(raw.ledger_transactions),
                 join_path(quarantine_dir, "ledger_transactions"), partition_by=["reason"])
     if not config.skip_public:
-        write_table(fp.quarantined_report_lines(raw.fund_reports),
+        write_table(fp.quarantined_report_lines(reports),
                     join_path(quarantine_dir, "fund_reports"), partition_by=["reason"])
 
     bronze = _write_and_reload(spark, {
@@ -155,10 +206,10 @@ def medallion_run(spark: SparkSession, raw_dir: str, out_root: str,
     market_rows = None
     if not config.skip_public:
         # The fund choice comes first and is written, so reports are loaded for it only.
-        chosen_path = write_table(fp.select_top_funds(raw.fund_reports, config.max_public_funds),
+        chosen_path = write_table(fp.select_top_funds(reports, config.max_public_funds),
                                   join_path(out_root, "selection", "top_funds"))
         chosen = F.broadcast(spark.read.parquet(chosen_path).select("fund_cnpj"))
-        typed = (fp.ingest_fund_reports(raw.fund_reports).join(chosen, "fund_cnpj", "left_semi")
+        typed = (fp.ingest_fund_reports(reports).join(chosen, "fund_cnpj", "left_semi")
                  .withColumn("report_month", fp.report_month()))
         typed_path = write_table(typed, join_path(bronze_dir, "fund_reports_typed"),
                                  partition_by=["report_month"])

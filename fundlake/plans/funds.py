@@ -203,6 +203,13 @@ def report_months(start_year: int = 2021, end_year: int = 2026,
     return months
 
 
+def reports_of_months(reports: DataFrame, months: list[_dt.date]) -> DataFrame:
+    """Lines of the report files from the first to the last of ``months``, and those of
+    files without a month in their name.  The dates in the lines don't matter."""
+    inside = report_month().between(f"{months[0]:%Y%m}", f"{months[-1]:%Y%m}")
+    return reports.where(F.coalesce(inside, F.lit(True)))
+
+
 def report_month_coverage(spark: SparkSession, reports: DataFrame, start_year: int = 2021,
                           end_year: int = 2026, as_of: _dt.date | str = "2026-06-30"
                           ) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -17,6 +18,7 @@ from fundlake.operators.relational import conform_schema
 from fundlake.schemas import MARTS
 from fundlake.session import join_path
 
+DERBY_NO_DATABASE = "XJ004"
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 
@@ -63,6 +65,17 @@ def load_warehouse(tables: Mapping[str, DataFrame], url: str, driver: str | None
     return loaded
 
 
+def is_connection_failure(cause) -> bool:
+    """Whether a Java exception stems from a database that cannot be reached or is not there."""
+    while cause is not None:
+        if cause.getClass().getSimpleName().endswith(("SQLException", "ConnectionException")):
+            state = cause.getSQLState() or ""
+            if state.startswith("08") or state == DERBY_NO_DATABASE:
+                return True
+        cause = cause.getCause()
+    return False
+
+
 def warehouse_tables(spark: SparkSession, url: str, driver: str | None = None
                      ) -> set[str] | None:
     """Lower-case names of the warehouse's tables, or ``None`` when it is unreachable.
@@ -81,8 +94,10 @@ def warehouse_tables(spark: SparkSession, url: str, driver: str | None = None
                  "('information_schema', 'pg_catalog', 'mysql', 'performance_schema', 'sys')")
     try:
         rows = spark.read.format("jdbc").options(**jdbc_options(url, driver), query=query).load().collect()
-    except Exception:
-        return None
+    except Py4JJavaError as error:
+        if is_connection_failure(error.java_exception):
+            return None
+        raise
     return {str(r[0]).lower() for r in rows}
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundlake.plans import batch
 from fundlake.plans.model import GOLD_TABLES, SILVER_TABLES, Model
+from fundlake.schemas import RAW
 from fundlake.session import join_path
 from tests.conftest import data_dir
 
@@ -133,3 +135,38 @@ def test_command_line_lists_jobs(capsys):
     main(["list"])
     names = capsys.readouterr().out.split()
     assert "gold_risk_return" in names and "medallion_batch_run" in names
+
+
+def test_run_from_files_reads_only_its_period(spark, scratch_dir):
+    """Made-up report, registry, rate and price files of one fund."""
+    def write(name, text):
+        path = os.path.join(scratch_dir, name)
+        with open(path, "w", encoding="ISO-8859-1") as fh:
+            fh.write(text)
+        return path
+
+    fund = "10.000.000/0001-00"
+    os.mkdir(os.path.join(scratch_dir, "reports"))
+    for day, value in [("2023-12-28", 1), ("2024-01-04", 2), ("2024-02-05", 3)]:
+        write(f"reports/inf_diario_fi_{day[:7].replace('-', '')}.csv",
+              f"CNPJ_FUNDO;DT_COMPTC;VL_QUOTA;VL_PATRIM_LIQ\n{fund};{day};{value};{value}00\n")
+    columns = [c.name.upper() for c in RAW["fund_registry"].fields if c.name != "line_no"]
+    values = {"CNPJ_FUNDO": fund, "DENOM_SOCIAL": "Fund One"}
+    files = batch.RawFiles(
+        reports_dir=os.path.join(scratch_dir, "reports"),
+        registry_csv=write("registry.csv", ";".join(columns) + "\n" + ";".join(values.get(c, "") for c in columns) + "\n"),
+        series={11: write("11.json", '[{"data": "02/01/2024", "valor": "0.04"}]')},
+        prices_csv=write("prices.csv", "Date,^BVSP,BCRI11.SA\n2024-01-02,100,10\n2024-02-02,110,\n"),
+        ledger_dir=data_dir("sf0.001"))
+    out = os.path.join(scratch_dir, "lake")
+    config = batch.RunConfig(start_year=2024, end_year=2024, as_of=dt.date(2024, 2, 15))
+    counts = {r.table_name: r.row_count for r in
+              batch.medallion_run_from_files(spark, files, out, None, config).collect()}
+    assert set(counts) == set(SILVER_TABLES) | set(GOLD_TABLES) and counts["dim_date"] == 366
+    fact = spark.read.parquet(join_path(out, "gold", "fact_public_fund_monthly")).orderBy("month_start").collect()
+    assert [(r.month_start, r.monthly_return) for r in fact] == [
+        (dt.date(2024, 1, 1), None), (dt.date(2024, 2, 1), 0.5)]
+    assert counts["silver_macro_daily"] == 1 and counts["silver_market_daily"] == 3
+    with pytest.raises(RuntimeError, match="202301"):
+        batch.medallion_run_from_files(spark, files, out, None, batch.RunConfig(
+            start_year=2023, end_year=2024, as_of=dt.date(2024, 2, 15)))

@@ -84,7 +84,7 @@ def test_registry_csv_keeps_file_order(spark, scratch_dir):
     with open(path, "w", encoding="ISO-8859-1") as fh:
         fh.write(";".join(header) + "\n" + "\n".join(";".join(r) for r in lines) + "\n")
     reg = funds.silver_registry(scan_registry_csv(spark, path)).collect()
-    assert len(reg) == 1 and reg[0].public_fund_name == "Fundo Á\nlinha"
+    assert len(reg) == 1 and reg[0].fund_cnpj == "1" and reg[0].public_fund_name == "Fundo Á\nlinha"
     assert reg[0].registry_date == dt.date(2020, 1, 1) and reg[0].status == "CANCELADA"
 
 
