@@ -48,8 +48,8 @@ def mixing_exponent(shares: DataFrame, *, evenness: float | None = None,
                     passes: int = 5) -> float:
     """The exponent for the column ``share`` that meets the one given target.
 
-    ``evenness``: entropy of the weights as a share of its largest value.  An evenness
-    below the natural one needs an exponent over 1; it is searched up to 32.
+    ``evenness``: entropy of the weights as a share of its largest value.  Where the natural
+    mix is at least as even, it is the answer (exponent 1): a mix is never sharpened.
     ``max_repeats``: the flattest mix in which no source is read more often than this, for
     a budget of ``budget_ratio`` times all tokens.  Where even the natural mix repeats
     more, the natural mix (exponent 1) is the answer.
@@ -59,7 +59,7 @@ def mixing_exponent(shares: DataFrame, *, evenness: float | None = None,
     """
     if (evenness is None) == (max_repeats is None):
         raise ValueError("give either evenness or max_repeats")
-    low, high = 0.0, 1.0 if evenness is None else 32.0
+    low, high = 0.0, 1.0
     points = 2 ** HALVINGS
     for _ in range(passes):
         grid = [low + (high - low) * k / points for k in range(1, points)]
@@ -104,9 +104,10 @@ def mix_sources(docs: DataFrame, tokens: Column, source: str = "source", doc_id:
                                budget_ratio=budget_ratio)
     weights = sources.withColumn("power", F.pow("share", F.lit(exponent)))
     norm = weights.agg(F.sum("power")).first()[0] or 1.0
+    # Whole tokens: a rounding error above a source's own size would read a document again.
     quotas = weights.select(
         F.col("of_source").alias("quota_source"), "source_tokens",
-        (F.col("power") / norm * budget_ratio * total).alias("quota"))
+        F.greatest(F.round(F.col("power") / norm * budget_ratio * total), F.lit(1.0)).alias("quota"))
     # A source has at most ``slices`` slices, each a sum of about SLICE_ROWS documents.
     before = Window.partitionBy("of_source").orderBy("of_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = (slice_sums.withColumn("slice_start", F.coalesce(F.sum("slice_tokens").over(before), F.lit(0)))

@@ -170,3 +170,12 @@ def test_mix_meets_its_target(spark):
     assert sum(r["n"] for r in read.values()) == pytest.approx(3000, abs=3)
     assert read[None]["n"] == pytest.approx(600, abs=3) and read[None]["p"] == 1
     assert mixing.mix_sources(docs.limit(0), F.col("size").cast("long")).count() == 0
+
+
+def test_nearly_even_sources_are_read_once(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 7).cast("string").alias("source"),
+                                    (F.col("id") % 7 + 60).alias("size"))
+    mixed = mixing.mix_sources(docs, F.col("size"))
+    assert mixed.count() == mixed.select("doc_id").distinct().count() == 3000
+    shares = spark.createDataFrame([(0.7,), (0.2,), (0.1,)], "share double")
+    assert 0 < mixing.mixing_exponent(shares, evenness=0.92) < 1
