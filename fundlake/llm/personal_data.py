@@ -2,15 +2,17 @@
 
 Four kinds have a fixed format: e-mail and IPv4 addresses, payment cards (16 to 19 digits
 with a valid check digit) and international phone numbers.  Their matches are the seeds of
-a bootstrapped search.  A pattern is a word beside an identifier (on its left or right)
-together with the identifier's shape.  Patterns and the identifiers they hold form a graph
-that is scored in turns: a pattern is as good as the mean score of its identifiers, and
-an identifier as good as its best pattern.  Identifiers without a fixed format that a
-high-scoring pattern holds are reported as kind ``context``.
+a bootstrapped search.  A pattern is what stands beside an identifier: the two words on its
+left or the word on its right, once for any word and once for words with a digit.  It counts
+when it holds several different identifiers and when most of the words it holds are
+identifiers.  Every other word that such a pattern holds is reported as kind ``context``,
+whatever its form.  A word that good patterns hold in at least half of its places is an
+identifier too: it is reported everywhere.
 
 Positions are code points, ends exclusive.  Defined results for odd rows: a null text is
 an empty one and has no spans; repeated rows are reported each by itself; an empty table
-gives an empty result; further columns are ignored.  Texts are read whole; the time for a
+gives an empty result; further columns are ignored; the noncharacters U+FDD0 to U+FDE0 read
+as U+FFFD in the values of kind ``context``.  Texts are read whole; the time for a
 text is in proportion to its length, as no expression restarts inside a run of characters
 that it has already rejected.
 """
@@ -35,11 +37,15 @@ EXPRESSIONS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 BYTE_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-#: A word that may be an identifier: it holds at least four digits in a row.
-MENTION = r"(?<!\S)\S*?[0-9]{4}\S*+"
+#: Stand-ins for the characters of fixed formats: neither digits nor white space, one for one.
+PLAIN = "0123456789@.+-() "
+MARKS = "".join(chr(0xFDD0 + k) for k in range(len(PLAIN)))
+WORD = r"\S++"
 
 MIN_SEEDS = 3
 MIN_SCORE = 0.8
+#: Share of a word's places that good patterns hold, from which it is an identifier.
+MIN_HELD = 0.5
 ROUNDS = 3
 
 
@@ -88,30 +94,95 @@ def spans_of(text: Column, expression: str, valid=lambda found: F.lit(True)) ->
                        add, lambda acc: acc["spans"])
 
 
+def may_hold(text: Column, kind: str) -> Column:
+    """Whether the text has the kind's typical characters."""
+    hint = text.rlike("[0-9]") if kind != "email" else text.contains("@")
+    return hint & text.contains(HINTS[kind]) if HINTS[kind] else hint
+
+
 def fixed_format_spans(text: Column, kind: str) -> Column:
     """The kind's spans; texts without the kind's typical characters are passed over."""
-    hint = text.rlike("[0-9]") if kind != "email" else text.contains("@")
-    if HINTS[kind]:
-        hint = hint & text.contains(HINTS[kind])
-    return F.when(hint, spans_of(text, EXPRESSIONS[kind], lambda found: is_valid(kind, found))).otherwise(
+    return F.when(may_hold(text, kind), spans_of(text, EXPRESSIONS[kind], lambda found: is_valid(kind, found))).otherwise(
         F.array().cast(SPANS))
 
 
-def score_identifiers(links: DataFrame, min_seeds: int = MIN_SEEDS, rounds: int = ROUNDS) -> DataFrame:
-    """Scores of identifiers from their patterns.
+def mark_fixed_formats(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with each identifier of a fixed format in ``text`` made one word of marks.
 
-    ``links`` has the distinct pairs (``pattern``, ``identifier``) with ``seed``, 1.0 for
-    an identifier of a fixed format and else 0.0.  Patterns with fewer than ``min_seeds``
-    seeds count for nothing.  Returns (``identifier``, ``score``).
+    Every character keeps its position.
     """
-    scored = links.withColumn("score", F.col("seed"))
+    docs = docs.withColumn(text, F.translate(text, MARKS, "\ufffd" * len(MARKS)))
+    for kind in KINDS:
+        found = F.transform(
+            F.regexp_extract_all(text, F.lit(f"({EXPRESSIONS[kind]})"), F.lit(1)),
+            lambda value: F.when(is_valid(kind, value), F.translate(value, PLAIN, MARKS)).otherwise(value))
+        joined = F.zip_with(F.split(text, EXPRESSIONS[kind], -1), found,
+                            lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
+        docs = docs.withColumn(text, F.when(may_hold(F.col(text), kind), F.array_join(joined, "")).otherwise(F.col(text)))
+    return docs
+
+
+def words_in_context(docs: DataFrame) -> DataFrame:
+    """Every word of the column ``marked``: its number ``at``, hash, seed flag and patterns."""
+    words = docs.select("doc_id", "text_key", F.regexp_extract_all(F.lower("marked"), F.lit(WORD), F.lit(0)).alias("w"))
+    none = F.array(F.lit(""))
+    placed = words.select("doc_id", "text_key", F.posexplode(F.arrays_zip(
+        F.concat(none, none, "w").alias("before"), F.concat(none, "w").alias("left"), F.col("w").alias("word"),
+        F.slice("w", 2, F.size("w")).alias("right"))).alias("at", "c")).where(F.col("c.word").isNotNull())
+    left = F.when(F.col("c.left") != "", F.xxhash64(F.lit("left"), "c.before", "c.left"))
+    right = F.when(F.col("c.right").isNotNull(), F.xxhash64(F.lit("right"), "c.right"))
+    seed = F.col("c.word").rlike(f"[{MARKS[0]}-{MARKS[-1]}]")
+    digit = seed | F.col("c.word").rlike("[0-9]")
+    return placed.select("doc_id", "text_key", "at", F.xxhash64("c.word").alias("identifier"), seed.alias("seed"), F.array(
+        left, right, F.when(digit & left.isNotNull(), F.xxhash64(left, F.lit("digit"))),
+        F.when(digit & right.isNotNull(), F.xxhash64(right, F.lit("digit")))
+    ).alias("patterns"))
+
+
+def good_patterns(words: DataFrame, min_seeds: int, min_score: float) -> DataFrame:
+    """The patterns that hold enough different identifiers (``known``) and few other words."""
+    known = words.where("known").select("identifier", F.explode("patterns").alias("pattern")).where("pattern is not null")
+    supported = staged(known.distinct().groupBy("pattern").count().where(F.col("count") >= min_seeds)
+                       .select("pattern"), "personal_data")
+    held = words.select("known", F.explode("patterns").alias("pattern")).join(supported, "pattern", "left_semi")
+    return staged(held.groupBy("pattern").agg(F.avg(F.col("known").cast("double")).alias("score"))
+                  .where(F.col("score") >= min_score).select("pattern"), "personal_data")
+
+
+def find_by_context(words: DataFrame, min_seeds: int = MIN_SEEDS, min_score: float = MIN_SCORE,
+                    rounds: int = ROUNDS) -> DataFrame:
+    """The words (``doc_id``, ``text_key``, ``at``) that patterns or earlier rounds identify."""
+    accepted, n_accepted = None, 0
+    known = words.withColumn("known", F.col("seed"))
     for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg(
-            F.avg("score").alias("pattern_score"), F.sum("seed").alias("seeds")).where(F.col("seeds") >= min_seeds)
-        identifiers = links.join(patterns, "pattern").groupBy("identifier").agg(F.max("pattern_score").alias("found"))
-        scored = staged(links.join(identifiers, "identifier", "left").withColumn(
-            "score", F.greatest("seed", F.coalesce("found", F.lit(0.0)))).drop("found"), "personal_data")
-    return scored.groupBy("identifier").agg(F.max("score").alias("score"))
+        patterns = good_patterns(known, min_seeds, min_score)
+        held = staged(words.where(~F.col("seed")).select("doc_id", "text_key", "at", "identifier", F.explode("patterns").alias("pattern"))
+                      .join(patterns, "pattern", "left_semi").drop("pattern").distinct(), "personal_data")
+        places = held.groupBy("identifier").agg(F.count("*").alias("held"))
+        everywhere = (words.select("identifier").join(places.select("identifier"), "identifier", "left_semi")
+                      .groupBy("identifier").agg(F.count("*").alias("places")))
+        new = places.join(everywhere, "identifier").where(F.col("held") >= MIN_HELD * F.col("places")).select("identifier")
+        accepted = staged(new if accepted is None else accepted.union(new).distinct(), "personal_data")
+        before, n_accepted = n_accepted, accepted.count()
+        if n_accepted == before:
+            break
+    elsewhere = words.where(~F.col("seed")).join(accepted, "identifier", "left_semi")
+    return held.select("doc_id", "text_key", "at").union(elsewhere.select("doc_id", "text_key", "at")).distinct()
+
+
+def word_spans(pieces: Column, numbers: Column) -> Column:
+    """Spans of the words with these ascending ``numbers``; a piece is a word and the space before it."""
+    def plain(k: Column) -> Column:
+        return F.translate(F.coalesce(F.regexp_extract(F.get(pieces, k), WORD, 0), F.lit("")), MARKS, PLAIN)
+
+    def add(acc: Column, k: Column) -> Column:
+        end = acc["at"] + F.length(F.array_join(F.slice(pieces, acc["next"] + 1, k + 1 - acc["next"]), ""))
+        span = F.struct((end - F.length(plain(k))).alias("start"), end.alias("end"), plain(k).alias("value"),
+                        F.ltrim(F.concat_ws(" ", plain(k - 2), plain(k - 1))).alias("left"), plain(k + 1).alias("right"))
+        return F.struct(end.alias("at"), (k + 1).alias("next"), F.concat(acc["spans"], F.array(span)).cast(SPANS).alias("spans"))
+
+    return F.aggregate(numbers, F.struct(F.lit(0).alias("at"), F.lit(0).alias("next"), F.array().cast(SPANS).alias("spans")),
+                       add, lambda acc: acc["spans"])
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -122,29 +193,18 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     start, end, value and the words beside the span.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    located = staged(docs.select(
+    located = staged(mark_fixed_formats(docs.select(
         F.col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("text_key"),
-        *[fixed_format_spans(whole, kind).alias(kind) for kind in KINDS],
-        F.when(whole.rlike("[0-9]{4}"), spans_of(whole, MENTION)).otherwise(F.array().cast(SPANS)).alias("mentions"),
-    ), "personal_data")
-    known = F.concat(*[F.col(kind) for kind in KINDS])
-    mentions = located.where(F.size("mentions") > 0).select(
-        "doc_id", "text_key", known.alias("known"), F.explode("mentions").alias("m")).select(
-        "doc_id", "text_key", "m",
-        F.exists("known", lambda k: (k["start"] < F.col("m.end")) & (F.col("m.start") < k["end"])).alias("is_known"),
-        F.xxhash64("m.value").alias("identifier"))
-    shape = F.regexp_replace(F.regexp_replace("m.value", "[0-9]", "9"), "[A-Za-z]+", "a")
-    links = staged(mentions.select("identifier", "is_known", F.explode(F.array(
-        F.xxhash64(F.lit("left"), F.lower("m.left"), shape),
-        F.xxhash64(F.lit("right"), F.lower("m.right"), shape))).alias("pattern"))
-        .groupBy("pattern", "identifier").agg(F.max(F.col("is_known").cast("double")).alias("seed")), "personal_data")
-    chosen = score_identifiers(links).where(F.col("score") >= min_score).select("identifier")
-    found = (mentions.where(~F.col("is_known")).join(chosen, "identifier", "left_semi")
-             .groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("m")).alias(CONTEXT)))
-    located, found = located.drop("mentions"), found.withColumnRenamed("doc_id", "found_id").withColumnRenamed("text_key", "found_key")
+        *[fixed_format_spans(whole, kind).alias(kind) for kind in KINDS], whole.alias("marked")), "marked"), "personal_data")
+    found = (find_by_context(words_in_context(located), min_score=min_score)
+             .groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"))
+             .agg(F.array_sort(F.collect_list("at")).alias("numbers")))
+    pieces = F.when(F.col("numbers").isNotNull(), F.regexp_extract_all("marked", F.lit(r"\s*+\S++"), F.lit(0)))
     return (located.join(found, F.col("doc_id").eqNullSafe(F.col("found_id"))
                          & (F.col("text_key") == F.col("found_key")), "left")
-            .select("doc_id", *KINDS, F.coalesce(CONTEXT, F.array().cast(SPANS)).alias(CONTEXT)))
+            .select("doc_id", *KINDS, "numbers", pieces.alias("pieces"))
+            .select("doc_id", *KINDS, F.coalesce(word_spans(F.col("pieces"), F.col("numbers")),
+                                                 F.array().cast(SPANS)).alias(CONTEXT)))
 
 
 def listed_spans(kinds: list[str]) -> Column:

@@ -147,6 +147,15 @@ def test_personal_data_formats(spark):
     assert all(text[s["start"]:s["end"]] == s["value"] for k in personal_data.KINDS for s in row[k])
 
 
+def test_personal_data_found_by_context(spark):
+    # All addresses and names here are made up for the test.
+    texts = [f"{' '.join(words(k, 3))} write to user{k}@mail.example, {' '.join(words(k + 50, 3))}" for k in range(9)]
+    texts += ["é you may write to zork-blue soon", "ask zork-blue or nobody"]
+    got = {r["doc_id"]: r["context"] for r in personal_data.find_personal_data(docs_frame(spark, texts)).collect()}
+    assert {k: [s["value"] for s in spans] for k, spans in got.items() if spans} == {9: ["zork-blue"], 10: ["zork-blue"]}
+    assert all(texts[k][s["start"]:s["end"]] == s["value"] for k, spans in got.items() for s in spans)
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(6)
     langs = ["xx" if k % 2 else "yy" for k in range(300)]
