@@ -7,7 +7,7 @@ left or the word on its right, once for any word and once for words with a digit
 when it holds several different identifiers and when most of the words it holds are
 identifiers.  Every other word that such a pattern holds is reported as kind ``context``,
 whatever its form.  A word that good patterns hold in at least half of its places is an
-identifier too: it is reported everywhere.
+identifier too: it is reported everywhere, and supports new patterns in the next round.
 
 Positions are code points, ends exclusive.  Defined results for odd rows: a null text is
 an empty one and has no spans; repeated rows are reported each by itself; an empty table
@@ -166,6 +166,8 @@ def find_by_context(words: DataFrame, min_seeds: int = MIN_SEEDS, min_score: flo
         before, n_accepted = n_accepted, accepted.count()
         if n_accepted == before:
             break
+        known = words.join(accepted.withColumn("found", F.lit(True)), "identifier", "left").withColumn(
+            "known", F.col("seed") | F.col("found").isNotNull())
     elsewhere = words.where(~F.col("seed")).join(accepted, "identifier", "left_semi")
     return held.select("doc_id", "text_key", "at").union(elsewhere.select("doc_id", "text_key", "at")).distinct()
 

@@ -156,6 +156,16 @@ def test_personal_data_found_by_context(spark):
     assert all(texts[k][s["start"]:s["end"]] == s["value"] for k, spans in got.items() for s in spans)
 
 
+def test_found_identifiers_support_new_patterns(spark):
+    # All addresses and names here are made up for the test.
+    texts = [f"{' '.join(words(k, 3))} write to user{k}@mail.example {' '.join(words(k + 50, 3))}" for k in range(20)]
+    names = ["zorkba", "quilfo", "brantu", "veskim"]
+    texts += [f"{' '.join(words(k + 100, 3))} write to {name} {' '.join(words(k + 150, 3))}" for k, name in enumerate(names)]
+    texts += [f"{' '.join(words(k + 200, 3))} known as {name} {' '.join(words(k + 250, 3))}" for k, name in enumerate([*names, "moltey"])]
+    got = personal_data.find_personal_data(docs_frame(spark, texts)).where("doc_id = 28").first()
+    assert [s["value"] for s in got["context"]] == ["moltey"]
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(6)
     langs = ["xx" if k % 2 else "yy" for k in range(300)]
