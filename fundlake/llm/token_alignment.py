@@ -30,10 +30,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -47,12 +46,14 @@ from fundlake.llm.tables import read_table, staged
 
 #: Id pairs whose counts every task holds; 16 bytes each.
 TABLE_PAIRS = 1 << 20
-#: Words whose tokens a worker remembers, and texts that it handles together.
-KNOWN_WORDS = 500_000
+#: Words whose tokens a worker remembers, words that it tokenizes and texts that it handles together.
+KNOWN_WORDS = 800_000
+WORDS_AT_ONCE = 10_000
 BATCH_CHARS = 2_000_000
 
 #: A word with the white space before it; the next one starts at a space after a visible character.
 WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
+NOT_SPELLED = np.int32(-1).tobytes()
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -85,56 +86,79 @@ class TokenizerPair:
                         else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
         self.a_sizes = np.array([len(x) for x in self.a_bytes])
         self.b_sizes = np.array([len(x) for x in self.b_bytes])
+        # Each code as text: the id, and a comma or the mark that ends its side of a group.
+        self.names = np.array([f"{k}{mark}" for k in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|,;"], object)
         self.by_word = not any(re.search("[^▁]▁", p) for p in pieces)
-        self.known: dict[str, tuple[bytes, bytes, str] | None] = {}
-
-    def align(self, texts: list[str]) -> list[tuple[bytes, bytes, str] | None]:
-        """For texts that start with a space: the ids of A and B as 32-bit values, and the
-        groups as text; None where the tokens don't spell the text."""
-        found = []
-        spell_a, spell_b = self.a_bytes.__getitem__, self.b_bytes.__getitem__
-        spans_a = self.a.encode_batch(texts, add_special_tokens=False)
-        spans_b = self.b.encode([t[1:] for t in texts], return_type="proto", num_threads=1)
-        for text, in_a, in_b in zip(texts, spans_a, spans_b):
-            a, pieces, raw = in_a.ids, in_b.pieces, text.encode()
-            b = [p.id for p in pieces]
-            if b"".join(map(spell_b, b)) != raw or b"".join(map(spell_a, a)) != raw:
-                found.append(None)
-                continue
-            if len(raw) == len(text):
-                ends_a, ends_b = [end for _, end in in_a.offsets], [p.end + 1 for p in pieces]
-            else:
-                ends_a = list(accumulate(map(len, map(spell_a, a))))
-                ends_b = list(accumulate(map(len, map(spell_b, b))))
-            found.append((array("i", a).tobytes(), array("i", b).tobytes(), groups_text(a, ends_a, b, ends_b)))
-        return found
-
-    def align_all(self, texts: list[str | None]) -> list[tuple[bytes, bytes, str]]:
-        """Like :meth:`align` for any texts, word by word; texts without tokens give empty values."""
+        self.known: dict[str, bytes] = {}
+
+    def align(self, texts: list[str]) -> dict[str, bytes]:
+        """The groups of distinct texts that start with a space, as 32-bit codes.
+
+        The tokens of A in a group come before those of B.  A code is four times the id, and
+        one more for the last token of A or B in the group, and two more for tokens of B.
+        The code is -1 where the tokens don't spell the text.
+        """
+        if not texts:
+            return {}
+        # Words can be tokenized in one go, unless white space at their end would join the next one.
+        loose = [t for t in texts if not self.by_word or t[-1].isspace()]
+        texts = [t for t in texts if self.by_word and not t[-1].isspace()] + loose
+        runs = ["".join(texts[:len(texts) - len(loose)]), *loose]
+        raw = "".join(texts).encode()
+        text_ends = np.cumsum([len(t) for t in texts])
+        byte_at = np.append(np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80), len(raw))
+
+        in_a = self.a.encode_batch(runs, add_special_tokens=False)
+        in_b = self.b.encode([t[1:] for t in texts], return_type="offset_mapping", num_threads=1)
+        a = np.array([k for e in in_a for k in e.ids], np.int32)
+        b = np.array([k for e in in_b for k in e["ids"]], np.int32)
+        ends_a = exact_ends([e.offsets for e in in_a], np.cumsum([0, *map(len, runs[:-1])]), byte_at, self.a_sizes[a])
+        ends_b = exact_ends([e["offsets"] for e in in_b], np.concatenate([[0], text_ends[:-1]]) + 1, byte_at, self.b_sizes[b])
+        upto_a = np.searchsorted(ends_a, byte_at[text_ends], side="right")
+        upto_b = np.searchsorted(ends_b, byte_at[text_ends], side="right")
+        same = (b"".join(map(self.a_bytes.__getitem__, a)) == raw == b"".join(map(self.b_bytes.__getitem__, b))
+                and (ends_a[upto_a - 1] == byte_at[text_ends]).all() and (ends_b[upto_b - 1] == byte_at[text_ends]).all())
+        if not same:
+            each = self.a.encode_batch(texts, add_special_tokens=False)
+            changed = {t for t, x, y in zip(texts, each, in_b)
+                       if not b"".join(self.a_bytes[k] for k in x.ids) == t.encode() == b"".join(self.b_bytes[k] for k in y["ids"])}
+            return self.align([t for t in texts if t not in changed]) | dict.fromkeys(changed, NOT_SPELLED)
+
+        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        codes = np.concatenate([a * 4 + (common[group_a] == ends_a), b * 4 + 2 + (common[group_b] == ends_b)])
+        raw = codes[np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")].astype(np.int32).tobytes()
+        cuts = (4 * (upto_a + upto_b)).tolist()
+        return {text: raw[i:j] for text, i, j in zip(texts, [0, *cuts], cuts)}
+
+    def align_all(self, texts: list[str | None]) -> list[bytes]:
+        """Like :meth:`align` for any texts, word by word; texts without tokens have no codes."""
         words = [WORD.findall(" " + t) if t and self.by_word else [" " + t] if t else [] for t in texts]
         used = set().union(*words)
         new = list(used - self.known.keys())
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known = {w: self.known[w] for w in used if w in self.known}
-        self.known.update(zip(new, self.align(new)))
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            self.known |= self.align(new[k:k + WORDS_AT_ONCE])
         found = []
         for text, own in zip(texts, words):
-            parts = [self.known[w] for w in own]
-            if None in parts:
-                parts = [x for x in self.align([" " + text]) if x]
-            found.append((b"".join(map(itemgetter(0), parts)), b"".join(map(itemgetter(1), parts)),
-                          ";".join(map(itemgetter(2), parts))))
+            codes = b"".join(map(self.known.__getitem__, own))
+            if NOT_SPELLED in codes and (np.frombuffer(codes, np.int32) == -1).any():
+                codes = self.align([" " + text])[" " + text].replace(NOT_SPELLED, b"")
+            found.append(codes)
         return found
 
 
-def groups_text(a: list[int], ends_a: list[int], b: list[int], ends_b: list[int]) -> str:
-    """Groups as ``a1,a2|b1;a3|b2``: the ids between two common ends."""
-    groups, i, j = [], 0, 0
-    for end in sorted({*ends_a}.intersection(ends_b)):
-        to_i, to_j = ends_a.index(end, i) + 1, ends_b.index(end, j) + 1
-        groups.append(",".join(map(str, a[i:to_i])) + "|" + ",".join(map(str, b[j:to_j])))
-        i, j = to_i, to_j
-    return ";".join(groups)
+def exact_ends(spans: list[list[tuple[int, int]]], starts: np.ndarray, byte_at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where tokens end, in bytes of the joined texts.
+
+    ``spans`` are in characters of each text; text k starts at character ``starts[k]``.  A
+    token with fewer or more bytes than its span shares characters with its neighbours, and
+    its end comes from the decoded bytes, whose ``sizes`` are given.
+    """
+    flat = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64).reshape(-1, 2)
+    coarse = byte_at[np.minimum(flat + np.repeat(starts, [len(s) for s in spans])[:, None], len(byte_at) - 1)]
+    return np.where(coarse[:, 1] - coarse[:, 0] == sizes, coarse[:, 1], np.cumsum(sizes))
 
 
 @lru_cache(maxsize=1)
@@ -154,11 +178,6 @@ def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
             yield piece, piece.column(piece.num_columns - 1).to_pylist()
 
 
-def id_lists(values: list[bytes]) -> pa.ListArray:
-    offsets = np.cumsum([0, *(len(v) // 4 for v in values)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(values), np.int32)))
-
-
 def batch_links(batch: pa.RecordBatch, pair: TokenizerPair) -> tuple[np.ndarray, np.ndarray]:
     """All links of a batch with the columns ``a`` and ``b``: the pair of ids as one number
     (B's id in the upper half), and how many links the texts up to each one have."""
@@ -183,12 +202,19 @@ def tokenized(docs: DataFrame, files: tuple[str, str], doc_id: str, text: str) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(*files)
         for rows, texts in text_batches(batches):
-            a, b, groups = zip(*pair.align_all(texts))
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), id_lists(a), id_lists(b),
-                 pa.array([g.count(";") + 1 if g else 0 for g in groups], pa.int64()),
-                 pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups])],
-                ["doc_id", "a", "b", "n_groups", "groups_sha256"])
+            found = pair.align_all(texts)
+            codes = np.frombuffer(b"".join(found), np.int32)
+            upto = np.cumsum([0, *(len(f) // 4 for f in found)])
+            lists = []
+            for own in (codes & 2 == 0, codes & 2 == 2):
+                ends = np.concatenate([[0], np.cumsum(own)])[upto].astype(np.int32)
+                lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(codes[own] >> 2)))
+            groups = np.concatenate([[0], np.cumsum(codes & 3 == 3)])[upto]
+            names = pair.names[codes].tolist()
+            digests = [hashlib.sha256("".join(names[i:j])[:-1].encode()).hexdigest() if j > i else ""
+                       for i, j in zip(upto.tolist(), upto[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([rows.column(0), *lists, pa.array(np.diff(groups)), pa.array(digests)],
+                                             ["doc_id", "a", "b", "n_groups", "groups_sha256"])
 
     schema = T.StructType([T.StructField("doc_id", docs.schema[doc_id].dataType),
                            T.StructField("a", T.ArrayType(T.IntegerType())), T.StructField("b", T.ArrayType(T.IntegerType())),
