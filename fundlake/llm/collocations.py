@@ -31,6 +31,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,10 +81,8 @@ class PhraseText:
             self.follows.append(self.piece[:n] == self.piece[k:])
             self.hashes.append(mix(self.hashes[-1][:n] * _STEP + first[k:]))
 
-    def active(self, reached: np.ndarray | None) -> list[np.ndarray]:
+    def active(self, reached: np.ndarray) -> list[np.ndarray]:
         """For each length from two words on, where the phrases are that the filter makes active."""
-        if reached is None:
-            return [np.zeros(len(f), bool) for f in self.follows[1:]]
         known = [in_filter(h, reached) for h in self.hashes[:-1]]
         return [f & k[:len(f)] & k[1:len(f) + 1] for f, k in zip(self.follows[1:], known)]
 
@@ -103,6 +102,14 @@ def probes(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes & np.uint64(bits - 1), hashes >> np.uint64(32) & np.uint64(bits - 1)
 
 
+def packed(reached: np.ndarray) -> bytes:
+    return pa.compress(reached, codec="zstd", asbytes=True)
+
+
+def unpacked(reached: bytes, bits: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(reached, bits // 8, codec="zstd"), np.uint64)
+
+
 def in_filter(hashes: np.ndarray, reached: np.ndarray) -> np.ndarray:
     found = np.ones(len(hashes), bool)
     for p in probes(hashes, len(reached) * 64):
@@ -117,20 +124,20 @@ def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Rec
             yield lang, batch.filter(pc.equal(batch.column(0), lang))
 
 
-def count_phrases(shard: DataFrame, longest: int, now, before, first_cycle: bool) -> DataFrame:
-    """Numbers of the phrases that ``now`` makes active and ``before`` did not.
+def count_phrases(shard: DataFrame, longest: int, bits: int, filters: Broadcast, first_cycle: bool) -> DataFrame:
+    """Numbers of the phrases that the second of two packed ``filters`` makes active and the first did not.
 
     In the first cycle all single words are counted too, and how many there are in all, as
     a phrase of size 0.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, now = (unpacked(f, bits) for f in filters.value)
         for lang, rows in by_language(batches):
             for texts in in_batches(rows.column(1).to_pylist(), BATCH_BYTES):
                 text = PhraseText(texts, lang, longest)
                 found = [(0, pa.array([""]), np.array([len(text.ids)])),
                          (1, *text.counts(np.arange(len(text.ids)), 1))] if first_cycle else []
-                old = text.active(before.value if before else None)
-                for size, (new, done) in enumerate(zip(text.active(now.value), old), 2):
+                for size, (new, done) in enumerate(zip(text.active(now), text.active(before)), 2):
                     found.append((size, *text.counts(np.flatnonzero(new & ~done), size)))
                 for size, phrase, n in found:
                     yield pa.RecordBatch.from_arrays(
@@ -171,18 +178,20 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", *,
     cut = spark.read.schema("lang string, text string, shard int").parquet(path)
 
     counted = spark.createDataFrame([], "lang string, size int, phrase string, n long, step int")
-    filters = [spark.sparkContext.broadcast(np.zeros(filter_bits // 64, np.uint64))]
+    # Nothing is known in the first step, nor was it in the cycle before.
+    filters = [packed(np.zeros(filter_bits // 64, np.uint64))] * (shards + 1)
     step = 0
-    while step < shards or (filters[-1].value != filters[-1 - shards].value).any():
-        before = filters[step - shards] if step >= shards else None
-        new = count_phrases(cut.where(F.col("shard") == step % shards), longest, filters[step], before, step < shards)
+    while step < shards or filters[-1] != filters[-1 - shards]:
+        held = spark.sparkContext.broadcast((filters[-1 - shards], filters[-1]))
+        new = count_phrases(cut.where(F.col("shard") == step % shards), longest, filter_bits, held, step < shards)
         # A phrase first met a cycle ago is complete; below the threshold it can go.
         counted = staged(
             counted.unionByName(new.withColumn("step", F.lit(step))).groupBy("lang", "size", "phrase")
             .agg(F.sum("n").alias("n"), F.min("step").alias("step"))
             .where((F.col("n") >= min_count) | (F.col("size") == 0) | (F.col("step") > step + 1 - shards)), "phrases")
         reached = counted.where(F.col("size").between(1, longest - 1) & (F.col("n") >= min_count))
-        filters.append(spark.sparkContext.broadcast(filter_of(reached, longest, filter_bits)))
+        filters.append(packed(filter_of(reached, longest, filter_bits)))
+        held.destroy()
         step += 1
     return counted.where((F.col("n") >= min_count) | (F.col("size") == 0)).drop("step")
 
