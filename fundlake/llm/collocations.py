@@ -40,9 +40,9 @@ from fundlake.llm.words import in_batches, mix
 from fundlake.session import new_run_dir
 
 LONGEST = 4
-SHARDS = 4
+SHARDS = 2
 MIN_COUNT = 30
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 25
 BATCH_BYTES = 4_000_000
 TOP = 2000
 
@@ -161,9 +161,9 @@ def filter_of(phrases: DataFrame, longest: int, bits: int) -> np.ndarray:
                  pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["block", "bit"])
 
     blocks = phrases.select("lang", "size", "phrase").mapInArrow(run, "block long, bit long") \
-        .groupBy("block").agg(F.bit_or("bit").alias("bit")).toPandas()
+        .groupBy("block").agg(F.bit_or("bit").alias("bit")).toArrow()
     reached = np.zeros(bits // 64, np.uint64)
-    reached[blocks["block"].to_numpy(np.int64)] = blocks["bit"].to_numpy(np.int64).view(np.uint64)
+    reached[blocks["block"].to_numpy()] = blocks["bit"].to_numpy().view(np.uint64)
     return reached
 
 
@@ -181,8 +181,8 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", *,
     # Nothing is known in the first step, nor was it in the cycle before.
     filters = [packed(np.zeros(filter_bits // 64, np.uint64))] * (shards + 1)
     step = 0
-    while step < shards or filters[-1] != filters[-1 - shards]:
-        held = spark.sparkContext.broadcast((filters[-1 - shards], filters[-1]))
+    while step < shards or filters[-1] != filters[0]:
+        held = spark.sparkContext.broadcast((filters[0], filters[-1]))
         new = count_phrases(cut.where(F.col("shard") == step % shards), longest, filter_bits, held, step < shards)
         # A phrase first met a cycle ago is complete; below the threshold it can go.
         counted = staged(
@@ -190,7 +190,7 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", *,
             .agg(F.sum("n").alias("n"), F.min("step").alias("step"))
             .where((F.col("n") >= min_count) | (F.col("size") == 0) | (F.col("step") > step + 1 - shards)), "phrases")
         reached = counted.where(F.col("size").between(1, longest - 1) & (F.col("n") >= min_count))
-        filters.append(packed(filter_of(reached, longest, filter_bits)))
+        filters = [*filters[1:], packed(filter_of(reached, longest, filter_bits))]
         held.destroy()
         step += 1
     return counted.where((F.col("n") >= min_count) | (F.col("size") == 0)).drop("step")

@@ -47,9 +47,9 @@ from fundlake.llm.tables import read_table, staged
 #: Id pairs whose counts every task holds; 16 bytes each.
 TABLE_PAIRS = 1 << 20
 #: Words whose tokens a worker remembers, words that it tokenizes and texts that it handles together.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 400_000
 WORDS_AT_ONCE = 10_000
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 1_000_000
 
 #: A word with the white space before it; the next one starts at a space after a visible character.
 WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
