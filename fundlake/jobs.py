@@ -219,29 +219,29 @@ def report_month_coverage(spark, base_dir, start_year: int = 2021, end_year: int
 
 # ------------------------------------------------------------------ dashboard
 def _dashboard(spark, base_dir):
+    """The model, whose marts are built when asked for, and the default period."""
     m = _model(spark, base_dir)
-    marts = m.marts()
-    return marts, db.period_bounds(marts)
+    return m, db.period_bounds(m.mart_months())
 
 
 def period_bounds(spark, base_dir):
-    return db.period_bounds_frame(_model(spark, base_dir).marts())
+    return db.period_bounds_frame(_model(spark, base_dir).mart_months())
 
 
 def latest_fund_month(spark, base_dir):
-    marts, period = _dashboard(spark, base_dir)
-    return db.latest_fund_month(marts["gold_public_funds_monthly"], period)
+    m, period = _dashboard(spark, base_dir)
+    return db.latest_fund_month(m.table("gold_public_funds_monthly"), period)
 
 
 def overview_kpis(spark, base_dir):
-    marts, period = _dashboard(spark, base_dir)
-    return db.overview_kpis(marts["gold_public_funds_monthly"],
-                            marts["gold_internal_flows_monthly"], period)
+    m, period = _dashboard(spark, base_dir)
+    return db.overview_kpis(m.table("gold_public_funds_monthly"),
+                            m.table("gold_internal_flows_monthly"), period)
 
 
 def top_funds_net_worth_series(spark, base_dir):
-    marts, period = _dashboard(spark, base_dir)
-    return db.top_funds_net_worth_series(marts["gold_public_funds_monthly"], period)
+    m, period = _dashboard(spark, base_dir)
+    return db.top_funds_net_worth_series(m.table("gold_public_funds_monthly"), period)
 
 
 def top_accumulated_return(spark, base_dir):
@@ -249,18 +249,18 @@ def top_accumulated_return(spark, base_dir):
 
 
 def monthly_flows_long(spark, base_dir):
-    marts, period = _dashboard(spark, base_dir)
-    return db.monthly_flows_long(marts["gold_internal_flows_monthly"], period)
+    m, period = _dashboard(spark, base_dir)
+    return db.monthly_flows_long(m.table("gold_internal_flows_monthly"), period)
 
 
 def top_net_flow_months(spark, base_dir):
-    marts, period = _dashboard(spark, base_dir)
-    return db.top_net_flow_months(marts["gold_internal_flows_monthly"], period)
+    m, period = _dashboard(spark, base_dir)
+    return db.top_net_flow_months(m.table("gold_internal_flows_monthly"), period)
 
 
 def fund_table(spark, base_dir):
-    marts, period = _dashboard(spark, base_dir)
-    return db.fund_table(marts["gold_public_funds_monthly"], period)
+    m, period = _dashboard(spark, base_dir)
+    return db.fund_table(m.table("gold_public_funds_monthly"), period)
 
 
 def profile_ranking(spark, base_dir):
@@ -272,18 +272,18 @@ def top_cities(spark, base_dir):
 
 
 def selic_flow_series(spark, base_dir):
-    marts, period = _dashboard(spark, base_dir)
-    return db.selic_flow_series(marts["gold_macro_funds_monthly"], period)
+    m, period = _dashboard(spark, base_dir)
+    return db.selic_flow_series(m.table("gold_macro_funds_monthly"), period)
 
 
 def ipca_return_points(spark, base_dir):
-    marts, period = _dashboard(spark, base_dir)
-    return db.ipca_return_points(marts["gold_macro_funds_monthly"], period)
+    m, period = _dashboard(spark, base_dir)
+    return db.ipca_return_points(m.table("gold_macro_funds_monthly"), period)
 
 
 def market_index_long(spark, base_dir):
-    marts, period = _dashboard(spark, base_dir)
-    return db.market_index_long(marts["gold_market_comparison_monthly"], period)
+    m, period = _dashboard(spark, base_dir)
+    return db.market_index_long(m.table("gold_market_comparison_monthly"), period)
 
 
 def risk_return_points(spark, base_dir):
@@ -330,7 +330,7 @@ def mart_reconciliation(spark, base_dir):
 
 
 # ------------------------------------------------------------------ batch runs
-def _warehouse_url(spark, run_dir: str) -> str:
+def warehouse_url(spark, run_dir: str) -> str:
     """Warehouse address from ``spark.fundlake.warehouse.url``, else an embedded
     Derby database inside the run folder (single-machine runs)."""
     url = spark.conf.get("spark.fundlake.warehouse.url", None)
@@ -343,12 +343,12 @@ def _warehouse_url(spark, run_dir: str) -> str:
 
 def medallion_batch_run(spark, base_dir):
     run_dir = new_run_dir(spark, "medallion")
-    return batch.medallion_run(spark, base_dir, run_dir, _warehouse_url(spark, run_dir))
+    return batch.medallion_run(spark, base_dir, run_dir, warehouse_url(spark, run_dir))
 
 
 def ledger_batch_run(spark, base_dir):
     run_dir = new_run_dir(spark, "ledger")
-    return batch.medallion_run(spark, base_dir, run_dir, _warehouse_url(spark, run_dir),
+    return batch.medallion_run(spark, base_dir, run_dir, warehouse_url(spark, run_dir),
                                batch.RunConfig(skip_public=True))
 
 
@@ -378,7 +378,7 @@ def load_warehouse(spark, base_dir):
     """Load the 14 gold tables into the warehouse and report their row counts there."""
     gold = _gold_tables(spark, base_dir)
     run_dir = new_run_dir(spark, "warehouse")
-    loaded = load({n: gold[n] for n in GOLD_TABLES}, _warehouse_url(spark, run_dir))
+    loaded = load({n: gold[n] for n in GOLD_TABLES}, warehouse_url(spark, run_dir))
     return spark.createDataFrame(loaded, "table_name string, row_count bigint")
 
 
@@ -388,7 +388,7 @@ def _published_marts(spark, base_dir):
     run_dir = new_run_dir(spark, "dashboard")
     gold_dir = join_path(run_dir, "gold")
     paths = write_layer({n: df for n, df in gold.items() if n.startswith("gold_")}, gold_dir)
-    url = _warehouse_url(spark, run_dir)
+    url = warehouse_url(spark, run_dir)
     load({n: spark.read.parquet(p) for n, p in paths.items()}, url)
     return run_dir, gold_dir, url
 

@@ -37,6 +37,7 @@ from fundlake.sources.sinks import (
     write_table,
 )
 from fundlake.sources.files import (
+    PUBLISHED_ENCODING,
     prices_from_wide,
     report_file_months,
     scan_registry_csv,
@@ -132,6 +133,7 @@ class RawFiles:
 
     ``reports_dir`` holds one archive or CSV file per month, ``series`` maps a series code
     to its JSON file, ``prices_csv`` has a date column and one column per ticker.
+    ``encoding`` is that of the reports and the registry.
     """
 
     reports_dir: str
@@ -139,6 +141,7 @@ class RawFiles:
     series: dict[int, str]
     prices_csv: str
     ledger_dir: str
+    encoding: str = PUBLISHED_ENCODING
 
 
 def medallion_run_from_files(spark: SparkSession, files: RawFiles, out_root: str,
@@ -155,8 +158,8 @@ def medallion_run_from_files(spark: SparkSession, files: RawFiles, out_root: str
         raise RuntimeError(f"report files missing for {', '.join(missing)}")
     ledger = RawTables(spark, files.ledger_dir)
     tables = {
-        "fund_reports": scan_report_files(spark, files.reports_dir, f"inf_diario_fi_{{{','.join(months)}}}*"),
-        "fund_registry": scan_registry_csv(spark, files.registry_csv),
+        "fund_reports": scan_report_files(spark, files.reports_dir, f"inf_diario_fi_{{{','.join(months)}}}*", files.encoding),
+        "fund_registry": scan_registry_csv(spark, files.registry_csv, files.encoding),
         "macro_series": union_by_name([scan_series_json(spark, path, code) for code, path in files.series.items()]),
         "market_prices": prices_from_wide(spark.read.option("header", True).csv(files.prices_csv)),
         **{n: getattr(ledger, n) for n in ["ledger_funds", "ledger_customers", "ledger_accounts", "ledger_transactions"]},

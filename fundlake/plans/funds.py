@@ -10,6 +10,7 @@ keeps its first line per fund with a ``min_by`` aggregate.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -149,32 +150,52 @@ def fact_public_fund_monthly(daily: DataFrame, registry: DataFrame | None) -> Da
         "monthly_net_flow", "quota_holders", "monthly_return", "volatility", "public_fund_name")
 
 
-def select_top_funds(reports: DataFrame, n: int = 80) -> DataFrame:
-    """The ``n`` funds with the highest peak daily net worth in the newest usable report month.
+def fund_peaks(reports: DataFrame) -> DataFrame:
+    """Highest daily net worth per report month and fund, over the usable lines.
+
+    A usable line has a fund id and a parsable net worth (its date is not checked).
+    """
+    return (reports
+            .select(report_month().alias("report_month"), fund_id().alias("fund_cnpj"),
+                    parse_report_number("vl_patrim_liq").alias("net_worth"))
+            .where(F.col("fund_cnpj").isNotNull() & F.col("net_worth").isNotNull()
+                   & F.col("report_month").isNotNull())
+            .groupBy("report_month", "fund_cnpj").agg(F.max("net_worth").alias("peak_net_worth")))
+
+
+def newest_month_peaks(reports: DataFrame) -> DataFrame:
+    """:func:`fund_peaks` of the newest report file that has a usable line.
 
-    A usable line has a fund id and a parsable net worth (its date is not
-    checked).  Ties go to the lower fund id.  The final rank numbers at most
-    ``n`` rows.
+    Files are tried from the newest on, by their names, so the lines of older files are
+    neither parsed nor aggregated.
     """
+    names = [r[0] for r in reports.select("source_file").distinct()
+             .where(report_month().isNotNull()).orderBy(report_month().desc()).collect()]
+    by_month: dict[str, list[str]] = {}
+    for name in names:
+        by_month.setdefault(re.search(REPORT_FILE_MONTH, name)[1], []).append(name)
+    for files in by_month.values():
+        peaks = fund_peaks(reports.where(F.col("source_file").isin(files)))
+        if peaks.limit(1).count():
+            return peaks
+    return fund_peaks(reports.limit(0))
+
+
+def top_funds(peaks: DataFrame, n: int = 80) -> DataFrame:
+    """The ``n`` funds with the highest peaks; ties go to the lower fund id."""
+    if n <= 0:
+        raise ValueError("the number of funds must be positive")
+    order = [F.col("peak_net_worth").desc(), F.col("fund_cnpj").asc()]
+    # The rank numbers at most n rows.
+    return peaks.select("fund_cnpj", "peak_net_worth").orderBy(*order).limit(n).select(
+        "fund_cnpj", "peak_net_worth", F.row_number().over(Window.orderBy(*order)).cast("int").alias("fund_rank"))
+
+
+def select_top_funds(reports: DataFrame, n: int = 80) -> DataFrame:
+    """The ``n`` funds with the highest peak daily net worth in the newest usable report month."""
     if n <= 0:
         raise ValueError("the number of funds must be positive")
-    usable = (reports
-              .select(fund_id().alias("fund_cnpj"),
-                      parse_report_number("vl_patrim_liq").alias("net_worth"),
-                      report_month().alias("report_month"))
-              .where(F.col("fund_cnpj").isNotNull() & F.col("net_worth").isNotNull()
-                     & F.col("report_month").isNotNull()))
-    # One pass over the lines: peaks per (month, fund), reduced on the map side.
-    # The newest month and the top funds are then read from that small table.
-    per_month = usable.groupBy("report_month", "fund_cnpj").agg(
-        F.max("net_worth").alias("peak_net_worth"))
-    newest = per_month.agg(F.max("report_month").alias("report_month"))
-    peaks = (per_month.join(F.broadcast(newest), "report_month", "left_semi")
-             .select("fund_cnpj", "peak_net_worth"))
-    top = peaks.orderBy(F.col("peak_net_worth").desc(), F.col("fund_cnpj").asc()).limit(n)
-    rank = F.row_number().over(Window.orderBy(F.col("peak_net_worth").desc(),
-                                              F.col("fund_cnpj").asc()))
-    return top.select("fund_cnpj", "peak_net_worth", rank.cast("int").alias("fund_rank"))
+    return top_funds(newest_month_peaks(reports), n)
 
 
 def selected_fund_reports(reports: DataFrame, n: int = 80) -> DataFrame:

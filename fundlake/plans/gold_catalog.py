@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.operators.relational import union_by_name
@@ -62,11 +62,10 @@ def describe_columns(spark: SparkSession, names: list[str]) -> DataFrame:
 def repeated_or_null_keys(table: DataFrame, key: list[str]) -> DataFrame:
     """Rows with a NULL in the key, and all rows but one of each repeated key."""
     has_null = reduce(or_, [F.col(c).isNull() for c in key])
-    rows = table.withColumn("_row", F.monotonically_increasing_id())
-    first = rows.where(~has_null).groupBy(*key).agg(
-        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
-    beyond = rows.join(first, key).where("_row <> _first")
-    return rows.where(has_null).select(table.columns).union(beyond.select(table.columns))
+    repeated = table.where(~has_null).groupBy(*key).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    beyond = table.join(repeated, key).withColumn(
+        "_copy", F.row_number().over(Window.partitionBy(*key).orderBy(*key))).where("_copy > 1")
+    return table.where(has_null).union(beyond.select(table.columns))
 
 
 def unknown_references(table: DataFrame, column: str, target: DataFrame) -> DataFrame:

@@ -154,6 +154,16 @@ def _by_customer(fact: DataFrame, extra_keys: list[str]) -> DataFrame:
             .agg(*[F.sum(c).alias(c) for c in FLOW_COLUMNS], F.count(F.lit(1)).alias("_rows")))
 
 
+def customer_totals(fact: DataFrame) -> DataFrame:
+    """Flow sums and row counts per fund and customer: what the customer marts need of the fact."""
+    return _by_customer(fact, ["fund_key"])
+
+
+def merge_customer_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Totals of several :func:`customer_totals`, per ``keys`` and customer."""
+    return totals.groupBy(*keys, "customer_id").agg(*[F.sum(c).alias(c) for c in [*FLOW_COLUMNS, "_rows"]])
+
+
 def _customer_attrs(customers: DataFrame, cols: list[str]) -> DataFrame:
     return customers.select("customer_id", *cols)
 
@@ -166,7 +176,11 @@ def gold_investor_profile_fund_type(fact: DataFrame, funds: DataFrame,
     NULL (unknown fund, unknown or NULL customer, missing profile) drop out.
     """
     typed = fact.join(dim_fund(funds).select("fund_key", "fund_type"), "fund_key", "inner")
-    per_customer = _by_customer(typed.where(F.col("fund_type").isNotNull()), ["fund_type"])
+    return investor_profiles(_by_customer(typed.where(F.col("fund_type").isNotNull()), ["fund_type"]), customers)
+
+
+def investor_profiles(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`gold_investor_profile_fund_type` from one row per fund type and customer."""
     rows = (per_customer
             .join(_customer_attrs(customers, ["investor_profile"]), "customer_id", "inner")
             .where(F.col("investor_profile").isNotNull()))
@@ -190,7 +204,11 @@ def gold_city_investment(fact: DataFrame, customers: DataFrame) -> DataFrame:
     groups); rows with a NULL city or state drop out.  Unknown funds and dates
     outside the calendar still count.
     """
-    per_customer = _by_customer(fact, [])
+    return city_investment(_by_customer(fact, []), customers)
+
+
+def city_investment(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`gold_city_investment` from one row per customer."""
     rows = (per_customer
             .join(_customer_attrs(customers, ["state", "city"]), "customer_id", "inner")
             .where(F.col("state").isNotNull() & F.col("city").isNotNull()))
@@ -220,7 +238,8 @@ def approx_investor_counts(fact: DataFrame, funds: DataFrame, customers: DataFra
 
 
 def _trade_month() -> Column:
-    return F.trunc(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), "month")
+    # Built from its parts, so that keys of fewer than eight digits (years before 1000) work too.
+    return F.make_date((F.col("date_key") / 10000).cast("int"), (F.col("date_key") / 100).cast("int") % 100, F.lit(1))
 
 
 def customer_first_last_activity(fact: DataFrame, customers: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fundlake.functions.calendar import month_start
 from fundlake.plans import funds as fp
 from fundlake.plans import ledger as lp
 from fundlake.plans import markets as mp
@@ -188,5 +190,18 @@ class Model:
         }
         return getattr(self, aliases.get(name, name))
 
+    def mart_months(self) -> dict[str, DataFrame]:
+        """The months of the monthly marts, without the measures that take long to compute.
+
+        A fund has a row in each month of its report lines, whatever its returns are.
+        """
+        public = self.typed_reports.select("fund_cnpj", month_start("date").alias("month_start"))
+        return {
+            "gold_public_funds_monthly": public.join(fp.named_funds(self.silver_registry), "fund_cnpj", "left_semi"),
+            "gold_internal_flows_monthly": self.gold_internal_flows_monthly,
+            "gold_macro_funds_monthly": self.fact_macro_monthly,
+            "gold_market_comparison_monthly": self.market_daily_rows.select(F.col("month").alias("month_start")),
+        }
+
     def marts(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in GOLD_TABLES if n.startswith("gold_")}

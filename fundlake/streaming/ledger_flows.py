@@ -6,9 +6,9 @@ fund catalogue, and folded into a streaming aggregation per (month, fund).
 The aggregation state has one entry per month and fund, bounded by the
 calendar and the catalogue, so no watermark is needed: rows arriving long
 after their trade date still update their own month.  Every micro-batch
-replaces the output table with the complete aggregate, which makes a replayed
-batch idempotent; the checkpoint makes a restart resume without losing or
-double-counting rows.
+publishes the complete aggregate as a new version of the output, so a replayed
+batch changes nothing and readers always find a whole table; the checkpoint
+makes a restart resume without losing or double-counting rows.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundlake.plans import ledger as lp
 from fundlake.schemas import RAW
+from fundlake.sources.versions import VersionedTables
+
+FLOWS = "gold_internal_flows_monthly"
 
 
 def ledger_flow_updates(transactions: DataFrame, calendar: DataFrame, funds: DataFrame
@@ -45,8 +48,10 @@ def start_ledger_flows_stream(spark: SparkSession, source_dir: str, funds: DataF
               .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
     flows = ledger_flow_updates(stream, calendar, funds)
 
+    store = VersionedTables(spark, output_dir)
+
     def replace_output(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        store.commit(store.version(), {FLOWS: store.write(FLOWS, batch)})
 
     writer = (flows.writeStream.outputMode("complete").foreachBatch(replace_output)
               .option("checkpointLocation", checkpoint_dir))
@@ -56,5 +61,6 @@ def start_ledger_flows_stream(spark: SparkSession, source_dir: str, funds: DataF
 
 def read_ledger_flows(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current monthly flows, sorted as the batch mart."""
-    return (spark.read.parquet(output_dir)
+    store = VersionedTables(spark, output_dir)
+    return (store.read(store.version().tables[FLOWS])
             .orderBy("month_start", "fund_type", "fund_name", "fund_key"))
