@@ -48,6 +48,7 @@ TOP = 2000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BREAK, _SPACE = 10, 32
+BIT = (1 << np.arange(8)).astype(np.uint8)
 
 #: A-Z to a-z, punctuation and line ends to a line feed, tabs to spaces.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else _BREAK if b in b".,;:!?\n\v\f\r" else _SPACE if b == 9 else b
@@ -81,10 +82,18 @@ class PhraseText:
             self.follows.append(self.piece[:n] == self.piece[k:])
             self.hashes.append(mix(self.hashes[-1][:n] * _STEP + first[k:]))
 
-    def active(self, reached: np.ndarray) -> list[np.ndarray]:
-        """For each length from two words on, where the phrases are that the filter makes active."""
-        known = [in_filter(h, reached) for h in self.hashes[:-1]]
-        return [f & k[:len(f)] & k[1:len(f) + 1] for f, k in zip(self.follows[1:], known)]
+    def active(self, before: np.ndarray, now: np.ndarray) -> list[np.ndarray]:
+        """For each length from two words on, where the phrases start that the filter ``now``
+        makes active and the filter ``before`` did not."""
+        found, added = [], now & ~before
+        for follows, h in zip(self.follows[1:], self.hashes):
+            # One of the two parts must be new, and then has a bit that was not set before.
+            new = probe(h, added, 0) | probe(h, added, 32)
+            at = np.flatnonzero(follows & (new[:len(follows)] | new[1:len(follows) + 1]))
+            for part in (0, 1):
+                at = at[in_filter(h[at + part], now)]
+            found.append(at)
+        return found
 
     def counts(self, at: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray]:
         """The distinct phrases of ``size`` words that start ``at`` the given words, and their numbers."""
@@ -98,8 +107,14 @@ class PhraseText:
         return text.cast(pa.string()), np.bincount(codes)
 
 
-def probes(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    return hashes & np.uint64(bits - 1), hashes >> np.uint64(32) & np.uint64(bits - 1)
+def bits_of(hashes: np.ndarray, shift: int, bits: int) -> np.ndarray:
+    """Each hash sets two bits of a filter, from its lower (``shift`` 0) and upper half (32)."""
+    return (hashes >> np.uint64(shift) & np.uint64(bits - 1)).astype(np.uint32)
+
+
+def probe(hashes: np.ndarray, reached: np.ndarray, shift: int) -> np.ndarray:
+    at = bits_of(hashes, shift, len(reached) * 64)
+    return np.take(reached.view(np.uint8), at >> 3) & BIT[at & 7] != 0
 
 
 def packed(reached: np.ndarray) -> bytes:
@@ -111,10 +126,7 @@ def unpacked(reached: bytes, bits: int) -> np.ndarray:
 
 
 def in_filter(hashes: np.ndarray, reached: np.ndarray) -> np.ndarray:
-    found = np.ones(len(hashes), bool)
-    for p in probes(hashes, len(reached) * 64):
-        found &= (reached[p >> np.uint64(6)] >> (p & np.uint64(63)) & np.uint64(1)).astype(bool)
-    return found
+    return probe(hashes, reached, 0) & probe(hashes, reached, 32)
 
 
 def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -137,8 +149,7 @@ def count_phrases(shard: DataFrame, longest: int, bits: int, filters: Broadcast,
                 text = PhraseText(texts, lang, longest)
                 found = [(0, pa.array([""]), np.array([len(text.ids)])),
                          (1, *text.counts(np.arange(len(text.ids)), 1))] if first_cycle else []
-                for size, (new, done) in enumerate(zip(text.active(now), text.active(before)), 2):
-                    found.append((size, *text.counts(np.flatnonzero(new & ~done), size)))
+                found += [(size, *text.counts(at, size)) for size, at in enumerate(text.active(before, now), 2)]
                 for size, phrase, n in found:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32)), phrase,
@@ -155,7 +166,7 @@ def filter_of(phrases: DataFrame, longest: int, bits: int) -> np.ndarray:
             starts = np.searchsorted(text.piece, np.arange(rows.num_rows))
             sizes = rows.column(1).to_numpy()
             hashes = np.concatenate([h[starts[sizes == k]] for k, h in enumerate(text.hashes, 1)])
-            at = np.concatenate(probes(hashes, bits))
+            at = np.concatenate([bits_of(hashes, shift, bits) for shift in (0, 32)]).astype(np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array((at >> np.uint64(6)).astype(np.int64)),
                  pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["block", "bit"])

@@ -46,10 +46,11 @@ from fundlake.llm.tables import read_table, staged
 
 #: Id pairs whose counts every task holds; 16 bytes each.
 TABLE_PAIRS = 1 << 20
-#: Words whose tokens a worker remembers, words that it tokenizes and texts that it handles together.
-KNOWN_WORDS = 400_000
+#: Words whose tokens a worker remembers; words, characters and tokens that it handles together.
+KNOWN_WORDS = 1_000_000
 WORDS_AT_ONCE = 10_000
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 2_000_000
+BATCH_TOKENS = 1_000_000
 
 #: A word with the white space before it; the next one starts at a space after a visible character.
 WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
@@ -167,15 +168,18 @@ def tokenizer_pair(byte_level_file: str, piece_file: str) -> TokenizerPair:
     return TokenizerPair(byte_level_file, piece_file)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
-    """Slices of ``batches`` of about ``BATCH_CHARS`` characters, with the texts of their last column."""
+def slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` whose rows have about ``limit`` in ``sizes`` together."""
+    part = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64)) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows] if batch.num_rows else []
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
+
+
+def token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of batches with the column ``a`` that have about ``BATCH_TOKENS`` tokens of A each."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0)
-        part = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64)) // BATCH_CHARS
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows] if batch.num_rows else []
-        for start, end in zip(cuts, cuts[1:]):
-            piece = batch.slice(start, end - start)
-            yield piece, piece.column(piece.num_columns - 1).to_pylist()
+        yield from slices(batch, pc.list_value_length(batch.column("a")), BATCH_TOKENS)
 
 
 def batch_links(batch: pa.RecordBatch, pair: TokenizerPair) -> tuple[np.ndarray, np.ndarray]:
@@ -201,8 +205,8 @@ def tokenized(docs: DataFrame, files: tuple[str, str], doc_id: str, text: str) -
     """A row for each text: ``doc_id``, id lists ``a`` and ``b``, the groups' number and digest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(*files)
-        for rows, texts in text_batches(batches):
-            found = pair.align_all(texts)
+        for rows in (part for batch in batches for part in slices(batch, pc.binary_length(batch.column("text")), BATCH_CHARS)):
+            found = pair.align_all(rows.column("text").to_pylist())
             codes = np.frombuffer(b"".join(found), np.int32)
             upto = np.cumsum([0, *(len(f) // 4 for f in found)])
             lists = []
@@ -226,7 +230,7 @@ def pair_counts(tokens: DataFrame, files: tuple[str, str]) -> DataFrame:
     """``pair`` and the number of its ``links`` in the whole corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(*files)
-        for batch in batches:
+        for batch in token_batches(batches):
             found, n = np.unique(batch_links(batch, pair)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["pair", "links"])
 
@@ -259,7 +263,7 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, doc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(*files)
         pairs, links, most = held.value
-        for batch in batches:
+        for batch in token_batches(batches):
             found, upto = batch_links(batch, pair)
             at = np.minimum(np.searchsorted(pairs, found), max(len(pairs) - 1, 0))
             there = pairs[at] == found if len(pairs) else np.zeros(len(found), bool)
