@@ -47,7 +47,7 @@ from fundlake.llm.tables import read_table, staged
 #: Id pairs whose counts every task holds; 16 bytes each.
 TABLE_PAIRS = 1 << 20
 #: Words whose tokens a worker remembers; words, characters and tokens that it handles together.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 WORDS_AT_ONCE = 10_000
 BATCH_CHARS = 2_000_000
 BATCH_TOKENS = 1_000_000
@@ -230,6 +230,7 @@ def pair_counts(tokens: DataFrame, files: tuple[str, str]) -> DataFrame:
     """``pair`` and the number of its ``links`` in the whole corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(*files)
+        pair.known.clear()  # all texts are tokenized by now
         for batch in token_batches(batches):
             found, n = np.unique(batch_links(batch, pair)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["pair", "links"])
