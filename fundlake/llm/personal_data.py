@@ -1,13 +1,20 @@
 """Personal data in texts: fixed formats, and identifiers found by their context.
 
 Four kinds have a fixed format: e-mail and IPv4 addresses, payment cards (16 to 19 digits
-with a valid check digit) and international phone numbers.  Their matches are the seeds of
-a bootstrapped search.  A pattern is what stands beside an identifier: the two words on its
-left or the word on its right, once for any word and once for words with a digit.  It counts
-when it holds several different identifiers and when most of the words it holds are
-identifiers.  Every other word that such a pattern holds is reported as kind ``context``,
-whatever its form.  A word that good patterns hold in at least half of its places is an
-identifier too: it is reported everywhere, and supports new patterns in the next round.
+with a valid check digit) and international phone numbers.  Their matches, and keys of 32 or
+more hexadecimal digits, are the seeds of a bootstrapped search.  A pattern is what stands
+beside an identifier: the two words on its left or the word on its right, once for any word
+and once for words with a digit.
+
+* A pattern is promising when it holds several different identifiers and at least half of
+  the words it holds are known ones.
+* A word that promising patterns hold in less than half of its places is an ordinary word.
+  A promising pattern counts when at most a fifth of what it holds are ordinary words.
+* Every other word that such a pattern holds is an identifier, whatever its form.  All its
+  places are reported as kind ``context``, and support new patterns in the next round.
+
+The search ends when no pattern becomes promising any more.  What it keeps between rounds are
+the places of known identifiers and of words in promising patterns, at most twice as many.
 
 Positions are code points, ends exclusive.  Defined results for odd rows: a null text is
 an empty one and has no spans; repeated rows are reported each by itself; an empty table
@@ -42,11 +49,16 @@ PLAIN = "0123456789@.+-() "
 MARKS = "".join(chr(0xFDD0 + k) for k in range(len(PLAIN)))
 WORD = r"\S++"
 
+#: A word that starts the search: one with marks of a fixed format, or a long key.
+SEED = f"[{MARKS[0]}-{MARKS[-1]}]|[0-9a-fA-F]{{32}}"
+
 MIN_SEEDS = 3
+#: Share of known identifiers in what a promising pattern holds.
+MIN_KNOWN = 0.5
+#: Share of words other than ordinary ones in what a good pattern holds.
 MIN_SCORE = 0.8
-#: Share of a word's places that good patterns hold, from which it is an identifier.
+#: Share of a word's places that promising patterns hold, from which it is not ordinary.
 MIN_HELD = 0.5
-ROUNDS = 3
 
 
 def passes_check_digit(digits: Column) -> Column:
@@ -71,22 +83,20 @@ def is_valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-SPANS = "array<struct<start:int,end:int,value:string,left:string,right:string>>"
+SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
 def spans_of(text: Column, expression: str, valid=lambda found: F.lit(True)) -> Column:
-    """Start, end, value and neighbouring words of the leftmost non-overlapping matches."""
+    """Start, end and value of the leftmost non-overlapping matches."""
     found = F.regexp_extract_all(text, F.lit(f"({expression})"), F.lit(1))
     gaps = F.split(text, expression, -1)
     parts = F.transform(found, lambda value, i: F.struct(
-        value.alias("value"), F.get(gaps, i).alias("before"), F.get(gaps, i + 1).alias("after")))
+        value.alias("value"), F.length(F.get(gaps, i)).alias("gap")))
 
     def add(acc: Column, part: Column) -> Column:
-        start = acc["at"] + F.length(part["before"])
+        start = acc["at"] + part["gap"]
         end = start + F.length(part["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"),
-                        F.regexp_extract(F.right(part["before"], F.lit(80)), r"(\S+\s+)?\S+\s*\z", 0).alias("left"),
-                        F.regexp_extract(F.left(part["after"], F.lit(40)), r"\A\s*(\S+)", 1).alias("right"))
+        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(
             valid(part["value"]), F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
 
@@ -122,54 +132,72 @@ def mark_fixed_formats(docs: DataFrame, text: str) -> DataFrame:
     return docs
 
 
-def words_in_context(docs: DataFrame) -> DataFrame:
-    """Every word of the column ``marked``: its number ``at``, hash, seed flag and patterns."""
-    words = docs.select("doc_id", "text_key", F.regexp_extract_all(F.lower("marked"), F.lit(WORD), F.lit(0)).alias("w"))
+def words_in_context(texts: DataFrame) -> DataFrame:
+    """Every word of the column ``marked``: its number ``at``, hash ``identifier`` and patterns."""
+    words = texts.select("doc_id", "text_key", F.regexp_extract_all(F.lower("marked"), F.lit(WORD), F.lit(0)).alias("w"))
     none = F.array(F.lit(""))
     placed = words.select("doc_id", "text_key", F.posexplode(F.arrays_zip(
         F.concat(none, none, "w").alias("before"), F.concat(none, "w").alias("left"), F.col("w").alias("word"),
         F.slice("w", 2, F.size("w")).alias("right"))).alias("at", "c")).where(F.col("c.word").isNotNull())
     left = F.when(F.col("c.left") != "", F.xxhash64(F.lit("left"), "c.before", "c.left"))
     right = F.when(F.col("c.right").isNotNull(), F.xxhash64(F.lit("right"), "c.right"))
-    seed = F.col("c.word").rlike(f"[{MARKS[0]}-{MARKS[-1]}]")
-    digit = seed | F.col("c.word").rlike("[0-9]")
-    return placed.select("doc_id", "text_key", "at", F.xxhash64("c.word").alias("identifier"), seed.alias("seed"), F.array(
-        left, right, F.when(digit & left.isNotNull(), F.xxhash64(left, F.lit("digit"))),
-        F.when(digit & right.isNotNull(), F.xxhash64(right, F.lit("digit")))
-    ).alias("patterns"))
-
-
-def good_patterns(words: DataFrame, min_seeds: int, min_score: float) -> DataFrame:
-    """The patterns that hold enough different identifiers (``known``) and few other words."""
-    known = words.where("known").select("identifier", F.explode("patterns").alias("pattern")).where("pattern is not null")
-    supported = staged(known.distinct().groupBy("pattern").count().where(F.col("count") >= min_seeds)
-                       .select("pattern"), "personal_data")
-    held = words.select("known", F.explode("patterns").alias("pattern")).join(supported, "pattern", "left_semi")
-    return staged(held.groupBy("pattern").agg(F.avg(F.col("known").cast("double")).alias("score"))
-                  .where(F.col("score") >= min_score).select("pattern"), "personal_data")
-
-
-def find_by_context(words: DataFrame, min_seeds: int = MIN_SEEDS, min_score: float = MIN_SCORE,
-                    rounds: int = ROUNDS) -> DataFrame:
-    """The words (``doc_id``, ``text_key``, ``at``) that patterns or earlier rounds identify."""
-    accepted, n_accepted = None, 0
-    known = words.withColumn("known", F.col("seed"))
-    for _ in range(rounds):
-        patterns = good_patterns(known, min_seeds, min_score)
-        held = staged(words.where(~F.col("seed")).select("doc_id", "text_key", "at", "identifier", F.explode("patterns").alias("pattern"))
-                      .join(patterns, "pattern", "left_semi").drop("pattern").distinct(), "personal_data")
-        places = held.groupBy("identifier").agg(F.count("*").alias("held"))
-        everywhere = (words.select("identifier").join(places.select("identifier"), "identifier", "left_semi")
-                      .groupBy("identifier").agg(F.count("*").alias("places")))
-        new = places.join(everywhere, "identifier").where(F.col("held") >= MIN_HELD * F.col("places")).select("identifier")
-        accepted = staged(new if accepted is None else accepted.union(new).distinct(), "personal_data")
-        before, n_accepted = n_accepted, accepted.count()
-        if n_accepted == before:
+    both = F.array(left, right)
+    with_digit = F.array(left, right, F.when(left.isNotNull(), F.xxhash64(left, F.lit("digit"))),
+                         F.when(right.isNotNull(), F.xxhash64(right, F.lit("digit"))))
+    return placed.select(
+        "doc_id", "text_key", "at", F.col("c.word").alias("word"), F.xxhash64("c.word").alias("identifier"),
+        F.when(F.col("c.word").rlike(f"[0-9{MARKS[0]}-{MARKS[-1]}]"), with_digit).otherwise(both).alias("patterns"))
+
+
+def held_by(words: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The places of ``words`` that ``patterns`` hold, once for each pattern."""
+    return words.select("doc_id", "text_key", "at", "identifier", F.explode("patterns").alias("pattern")).join(
+        patterns.select("pattern"), "pattern", "left_semi")
+
+
+def find_by_context(texts: DataFrame, min_seeds: int = MIN_SEEDS, min_score: float = MIN_SCORE) -> DataFrame:
+    """The places (``doc_id``, ``text_key``, ``at``) of identifiers without a fixed format."""
+    def kept(df: DataFrame) -> DataFrame:
+        return staged(df, "personal_data")
+
+    words = words_in_context(texts)
+    known = kept(words_in_context(texts.where(F.col("marked").rlike(SEED))).where(F.col("word").rlike(SEED)).select(
+        "doc_id", "text_key", "at", "identifier", "patterns", F.col("word").rlike(f"[{MARKS[0]}-{MARKS[-1]}]").alias("fixed")))
+    counted = kept(known.limit(0).select(F.lit(0).cast("long").alias("pattern"), F.lit(0).cast("long").alias("total")))
+    promising, places = counted, counted.toDF("identifier", "places")
+    held = kept(held_by(known.limit(0), counted))
+    named = known.limit(0).select("identifier")
+    while True:
+        support = kept(known.select("identifier", F.explode("patterns").alias("pattern")).where("pattern IS NOT NULL")
+                       .groupBy("pattern", "identifier").count().groupBy("pattern")
+                       .agg(F.count("*").alias("identifiers"), F.sum("count").alias("known"))
+                       .where(F.col("identifiers") >= min_seeds))
+        uncounted = kept(support.join(counted, "pattern", "left_anti").select("pattern"))
+        if not uncounted.isEmpty():
+            counted = kept(counted.union(held_by(words, uncounted).groupBy("pattern").agg(F.count("*").alias("total"))))
+        new = kept(support.join(counted, "pattern").where(F.col("known") >= MIN_KNOWN * F.col("total"))
+                   .select("pattern", "total").join(promising, "pattern", "left_anti"))
+        if new.isEmpty():
+            break
+        promising = kept(promising.union(new))
+        held = kept(held.union(held_by(words, new)))
+        unplaced = held.select("identifier").distinct().join(places, "identifier", "left_anti")
+        places = kept(places.union(words.select("identifier").join(kept(unplaced), "identifier", "left_semi")
+                                   .groupBy("identifier").agg(F.count("*").alias("places"))))
+        ordinary = kept(held.select("identifier", "doc_id", "text_key", "at").distinct().groupBy("identifier").count()
+                        .join(places, "identifier").where(F.col("count") < MIN_HELD * F.col("places"))
+                        .join(known, "identifier", "left_anti").select("identifier"))
+        against = held.join(ordinary, "identifier", "left_semi").groupBy("pattern").agg(F.count("*").alias("against"))
+        good = promising.join(against, "pattern", "left").where(
+            F.coalesce("against", F.lit(0)) <= (1 - min_score) * F.col("total") + 1e-9)
+        named = kept(held.join(good, "pattern", "left_semi").select("identifier").distinct()
+                     .join(ordinary, "identifier", "left_anti"))
+        found = kept(named.join(known, "identifier", "left_anti"))
+        if found.isEmpty():
             break
-        known = words.join(accepted.withColumn("found", F.lit(True)), "identifier", "left").withColumn(
-            "known", F.col("seed") | F.col("found").isNotNull())
-    elsewhere = words.where(~F.col("seed")).join(accepted, "identifier", "left_semi")
-    return held.select("doc_id", "text_key", "at").union(elsewhere.select("doc_id", "text_key", "at")).distinct()
+        known = kept(known.union(words.join(found, "identifier", "left_semi").select(
+            "doc_id", "text_key", "at", "identifier", "patterns", F.lit(False))))
+    return known.where(~F.col("fixed")).join(named, "identifier", "left_semi").select("doc_id", "text_key", "at").distinct()
 
 
 def word_spans(pieces: Column, numbers: Column) -> Column:
@@ -179,8 +207,7 @@ def word_spans(pieces: Column, numbers: Column) -> Column:
 
     def add(acc: Column, k: Column) -> Column:
         end = acc["at"] + F.length(F.array_join(F.slice(pieces, acc["next"] + 1, k + 1 - acc["next"]), ""))
-        span = F.struct((end - F.length(plain(k))).alias("start"), end.alias("end"), plain(k).alias("value"),
-                        F.ltrim(F.concat_ws(" ", plain(k - 2), plain(k - 1))).alias("left"), plain(k + 1).alias("right"))
+        span = F.struct((end - F.length(plain(k))).alias("start"), end.alias("end"), plain(k).alias("value"))
         return F.struct(end.alias("at"), (k + 1).alias("next"), F.concat(acc["spans"], F.array(span)).cast(SPANS).alias("spans"))
 
     return F.aggregate(numbers, F.struct(F.lit(0).alias("at"), F.lit(0).alias("next"), F.array().cast(SPANS).alias("spans")),
@@ -192,13 +219,13 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """One row per document: its id and, per kind, an array of spans.
 
     The columns ``email``, ``ip``, ``card``, ``phone`` and ``context`` hold structs with
-    start, end, value and the words beside the span.
+    start, end and value.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     located = staged(mark_fixed_formats(docs.select(
         F.col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("text_key"),
         *[fixed_format_spans(whole, kind).alias(kind) for kind in KINDS], whole.alias("marked")), "marked"), "personal_data")
-    found = (find_by_context(words_in_context(located), min_score=min_score)
+    found = (find_by_context(located, min_score=min_score)
              .groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"))
              .agg(F.array_sort(F.collect_list("at")).alias("numbers")))
     pieces = F.when(F.col("numbers").isNotNull(), F.regexp_extract_all("marked", F.lit(r"\s*+\S++"), F.lit(0)))
