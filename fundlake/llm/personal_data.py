@@ -3,8 +3,7 @@
 Four kinds have a fixed format: e-mail and IPv4 addresses, payment cards (16 to 19 digits
 with a valid check digit) and international phone numbers.  Their matches, and keys of 32 or
 more hexadecimal digits, are the seeds of a bootstrapped search.  A pattern is what stands
-beside an identifier: the two words on its left or the word on its right, once for any word
-and once for words with a digit.
+beside an identifier: the two words on its left or the word on its right.
 
 * A pattern is promising when it holds several different identifiers and at least half of
   the words it holds are known ones.
@@ -141,12 +140,8 @@ def words_in_context(texts: DataFrame) -> DataFrame:
         F.slice("w", 2, F.size("w")).alias("right"))).alias("at", "c")).where(F.col("c.word").isNotNull())
     left = F.when(F.col("c.left") != "", F.xxhash64(F.lit("left"), "c.before", "c.left"))
     right = F.when(F.col("c.right").isNotNull(), F.xxhash64(F.lit("right"), "c.right"))
-    both = F.array(left, right)
-    with_digit = F.array(left, right, F.when(left.isNotNull(), F.xxhash64(left, F.lit("digit"))),
-                         F.when(right.isNotNull(), F.xxhash64(right, F.lit("digit"))))
-    return placed.select(
-        "doc_id", "text_key", "at", F.col("c.word").alias("word"), F.xxhash64("c.word").alias("identifier"),
-        F.when(F.col("c.word").rlike(f"[0-9{MARKS[0]}-{MARKS[-1]}]"), with_digit).otherwise(both).alias("patterns"))
+    return placed.select("doc_id", "text_key", "at", F.col("c.word").alias("word"),
+                         F.xxhash64("c.word").alias("identifier"), F.array(left, right).alias("patterns"))
 
 
 def held_by(words: DataFrame, patterns: DataFrame) -> DataFrame:
