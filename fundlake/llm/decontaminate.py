@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm.tables import read_table
+from fundlake.llm.tables import columns_besides, read_table
 from fundlake.llm.words import ALPHANUMERIC, Words, in_batches, split_words
 
 NGRAM_WORDS = 10
@@ -100,7 +100,10 @@ def hit_finder(ngrams: NgramSet, spark: SparkSession) -> Callable[[Column], Colu
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                        item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``docs`` with ``n_words`` and ``hits``, the benchmark n-grams of each text."""
+    """``docs`` with ``n_words`` and ``hits``, the benchmark n-grams of each text.
+
+    Columns of these names are replaced.
+    """
     n_words, hits = F.lit(0), []
     found = docs
     for k, ngrams in enumerate(benchmark_ngrams(benchmark, item_id, item_text)):
@@ -109,7 +112,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     empty = F.array().cast(HIT_TYPE)
     if not hits:
         n_words = F.size(F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), lambda w: w != ""))
-    return found.select(*docs.columns, n_words.alias("n_words"), F.concat(empty, *hits).alias("hits"))
+    return found.select(*columns_besides(docs, "n_words", "hits"), n_words.alias("n_words"), F.concat(empty, *hits).alias("hits"))
 
 
 def hit_words(hits: Column) -> Column:

@@ -14,7 +14,8 @@ the training process as piece counts of fixed size and not as text.
 Defined results for odd rows: a null text or one without a letter gets ``und`` and score 0
 and is rejected; rows without a language are not learned from; if no language can be
 learned, texts with letters get ``und`` and score 0 but are not rejected; repeated rows are
-judged alike; an empty table gives an empty result; further columns are kept.
+judged alike; an empty table gives an empty result; further columns are kept,
+except that ``lang_pred``, ``score`` and ``rejected`` are replaced.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm.samples import labelled_sample
-from fundlake.llm.tables import read_table
+from fundlake.llm.tables import columns_besides, read_table
 from fundlake.llm.words import in_batches
 
 UNKNOWN = "und"
@@ -145,7 +146,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text: str =
 
     judged = docs.withColumn("_language", predict(F.lower(text))).withColumn("_letter", has_letter)
     return judged.select(
-        *docs.columns,
+        *columns_besides(docs, "lang_pred", "score", "rejected"),
         F.when(F.col("_letter"), F.col("_language.lang")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(F.col("_letter"), F.col("_language.score")).otherwise(0.0).alias("score"),
         (~F.col("_letter") | (F.col("_language.score") < min_score)).alias("rejected"))

@@ -18,7 +18,8 @@ task sees a whole source.  The number of slices follows the number of documents.
 Defined results for odd rows: a null source is a source of its own; a null or empty text
 counts as one token; documents with the same id are ordered by their length and then
 counted one after the other; repeated rows are documents of their own; an empty table
-gives an empty result; further columns are kept.
+gives an empty result; further columns are kept,
+except that ``n_tokens``, ``pass``, ``block`` and ``place`` are replaced.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlake.llm.tables import read_table, staged
+from fundlake.llm.tables import columns_besides, read_table, staged
 
 #: Share of the largest possible entropy, ln(number of sources), that the mix aims at.
 TARGET_EVENNESS = 0.92
@@ -90,12 +91,14 @@ def mix_sources(docs: DataFrame, tokens: Column, source: str = "source", doc_id:
     sorting by the last two gives the order.
     """
     spark = docs.sparkSession
-    hashed = F.xxhash64(F.col(doc_id), F.lit(seed))
-    counted = docs.withColumn("n_tokens", tokens)
+    # The whole row is one column, so its names cannot meet those of the steps below.
+    counted = docs.select(F.struct("*").alias("row"), tokens.alias("n_tokens"))
+    doc_key, of_row = F.col("row").getField(doc_id), F.col("row").getField(source)
+    hashed = F.xxhash64(doc_key, F.lit(seed))
     rows = counted.count()
     slices = max(1, math.ceil(rows / SLICE_ROWS))
     sliced = counted.withColumn("slice", F.pmod(hashed, F.lit(slices)))
-    slice_sums = staged(sliced.groupBy(F.col(source).alias("of_source"), F.col("slice").alias("of_slice"))
+    slice_sums = staged(sliced.groupBy(of_row.alias("of_source"), F.col("slice").alias("of_slice"))
                         .agg(F.sum("n_tokens").alias("slice_tokens")), "mixing")
     total = slice_sums.agg(F.sum("slice_tokens")).first()[0] or 1
     sources = slice_sums.groupBy("of_source").agg(F.sum("slice_tokens").alias("source_tokens")) \
@@ -112,21 +115,22 @@ def mix_sources(docs: DataFrame, tokens: Column, source: str = "source", doc_id:
     before = Window.partitionBy("of_source").orderBy("of_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = (slice_sums.withColumn("slice_start", F.coalesce(F.sum("slice_tokens").over(before), F.lit(0)))
               .join(quotas, F.col("of_source").eqNullSafe(F.col("quota_source"))))
-    inside = (Window.partitionBy(source, "slice").orderBy("mix_hash", "n_tokens")
+    inside = (Window.partitionBy(of_row, "slice").orderBy("mix_hash", "n_tokens")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     n_blocks = max(1, round(budget_ratio * total / BLOCK_TOKENS))
-    placed = (sliced.withColumn("mix_hash", F.xxhash64(F.col(doc_id), F.lit(seed + 1)))
+    placed = (sliced.withColumn("mix_hash", F.xxhash64(doc_key, F.lit(seed + 1)))
               .withColumn("in_slice", F.sum("n_tokens").over(inside) - F.col("n_tokens"))
-              .join(starts, F.col(source).eqNullSafe(F.col("of_source")) & (F.col("slice") == F.col("of_slice")))
+              .join(starts, of_row.eqNullSafe(F.col("of_source")) & (F.col("slice") == F.col("of_slice")))
               .withColumn("offset", F.col("slice_start") + F.col("in_slice")))
     # Pass p reads the document when p * source_tokens + offset lies within the quota.
     reads = F.ceil((F.col("quota") - F.col("offset")) / F.col("source_tokens"))
     read = placed.where(reads > 0).withColumn("pass", F.explode(F.sequence(F.lit(0), reads.cast("int") - 1)))
     share_read = (F.col("pass") * F.col("source_tokens") + F.col("offset")) / F.col("quota")
+    others = columns_besides(docs, "n_tokens", "pass", "block", "place")
     return read.select(
-        *docs.columns, "n_tokens", "pass",
+        *[f"row.{c}" for c in others], "n_tokens", "pass",
         F.least(F.floor(share_read * n_blocks), F.lit(n_blocks - 1)).alias("block"),
-        F.xxhash64(F.col(doc_id), F.col("pass"), F.lit(seed + 2)).alias("place"))
+        F.xxhash64(doc_key, F.col("pass"), F.lit(seed + 2)).alias("place"))
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

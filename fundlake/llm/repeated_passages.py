@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm.tables import read_table, staged
+from fundlake.llm.tables import columns_besides, read_table, staged
 from fundlake.llm.words import mix, span_hashes
 
 QGRAM_BYTES = 50
@@ -202,16 +202,20 @@ def cut_repeated(text: str | None, starts: np.ndarray | None) -> tuple[bytes, in
 
 
 def remove_repeated(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``."""
+    """``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
+
+    Columns of these names are replaced.
+    """
     @F.pandas_udf("struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
         rows = [cut_repeated(t, s) for t, s in zip(texts, starts)]
         return pd.DataFrame({"kept": [r[0] for r in rows], "n_bytes": [len(r[0]) + r[1] for r in rows],
                              "n_removed": [r[1] for r in rows], "n_spans": [r[2] for r in rows]})
 
-    found = repeated_starts(docs, text).withColumnRenamed("text_key", "_key")
+    found = repeated_starts(docs, text).toDF("_key", "_starts")
     return (docs.join(found, text_key(F.col(text)) == F.col("_key"), "left")
-            .withColumn("_cut", cut(text, "starts")).select(*docs.columns, "_cut.*"))
+            .withColumn("_cut", cut(text, "_starts"))
+            .select(*columns_besides(docs, "kept", "n_bytes", "n_removed", "n_spans"), "_cut.*"))
 
 
 def repetition_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(base_dir, f"{name}.parquet"))
 
 
+def columns_besides(df: DataFrame, *results: str) -> list[str]:
+    """The columns of ``df`` without those that an operator's ``results`` replace."""
+    return [f"`{c}`" for c in df.columns if c.lower() not in results]
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
