@@ -25,11 +25,11 @@ them lose them; an empty table gives an empty result; further columns are kept.
 
 from __future__ import annotations
 
-
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +41,6 @@ DOUBLINGS = 2
 PASSAGE_BYTES = QGRAM_BYTES << DOUBLINGS
 #: q-grams inside one passage.
 WINDOW = PASSAGE_BYTES - QGRAM_BYTES + 1
-RANGES = "array<struct<bucket:long,first:int,last:int>>"
 PART_PLACES = 1_000_000
 #: Texts whose passages one task sorts at a time.
 BATCH_TEXTS = 500
@@ -69,7 +68,7 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def stretches(text: str | None) -> list[tuple[int, int, int]]:
+def stretches(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Smallest q-gram bucket, first and last start of each stretch of a text.
 
     A stretch also ends where its q-gram starts, so that text which repeats the q-gram, as
@@ -77,23 +76,31 @@ def stretches(text: str | None) -> list[tuple[int, int, int]]:
     """
     raw = (text or "").encode("utf-8", "surrogatepass")
     if len(raw) < PASSAGE_BYTES:
-        return []
+        return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
     qgrams = span_hashes(raw, QGRAM_BYTES)
     smallest = smallest_in_window(qgrams, WINDOW)
     ends = np.flatnonzero(np.append((smallest[1:] != smallest[:-1]) | (qgrams[:len(smallest) - 1] == smallest[:-1]), True))
-    return list(zip(smallest[ends].view(np.int64).tolist(), [0, *(ends[:-1] + 1).tolist()], ends.tolist()))
+    return smallest[ends].view(np.int64), np.append(0, ends[:-1] + 1).astype(np.int32), ends.astype(np.int32)
 
 
-def stretch_ranges(texts: pd.Series) -> pd.Series:
-    return pd.Series([[{"bucket": b, "first": i, "last": j} for b, i, j in stretches(t)] for t in texts])
+def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each stretch of (``text_key``, ``text``) rows, a few hundred texts at a time."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, BATCH_TEXTS):
+            keys, texts = whole.slice(at, BATCH_TEXTS).columns
+            found = [stretches(text.as_py()) for text in texts]
+            buckets, first, last = (np.concatenate(column) for column in zip(*found))
+            owner = np.repeat(keys.to_numpy(), [len(f[0]) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (owner, buckets, first, last)],
+                                             ["text_key", "bucket", "first", "last"])
 
 
-def range_ends(ranges: list[dict]) -> np.ndarray:
-    return np.unique([[r["first"], r["last"]] for r in ranges])
+def range_ends(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return np.unique(np.concatenate([first, last]))
 
 
-def range_starts(ranges: list[dict]) -> np.ndarray:
-    return np.concatenate([np.arange(r["first"], r["last"] + 1) for r in ranges])
+def range_starts(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.arange(i, j + 1) for i, j in zip(first, last)])
 
 
 def starts_by_text(keys: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
@@ -104,19 +111,19 @@ def starts_by_text(keys: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"text_key": found, "starts": pd.Series(parts, dtype=object)})
 
 
-def repeated_places(texts: DataFrame, places: Callable[[list[dict]], np.ndarray]) -> DataFrame:
+def repeated_places(texts: DataFrame, places: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """(``text_key``, ``starts``): the chosen places whose passage bucket holds several.
 
     A batch of texts sorts its passage buckets and settles those that it has twice; of each
     it passes on one, packed with its neighbours in sorting order.  The order is cut into
     parts of about ``PART_PLACES``, and one task sorts each part.
     """
-    size = F.aggregate("ranges", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
+    size = F.aggregate(F.arrays_zip("first", "last"), F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
     parts = 1 + int(texts.agg(F.sum(size.cast("long"))).first()[0] or 0) // PART_PLACES
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (whole[at:at + BATCH_TEXTS] for whole in batches for at in range(0, len(whole), BATCH_TEXTS)):
-            chosen = [places(r) for r in batch["ranges"]]
+            chosen = [places(i, j) for i, j in zip(batch["first"], batch["last"])]
             strings = np.concatenate([passage_buckets(span_hashes(t.encode("utf-8", "surrogatepass"), QGRAM_BYTES))[at]
                                       for t, at in zip(batch["text"], chosen)] or [np.empty(0, np.uint64)])
             keys = np.repeat(batch["text_key"].to_numpy(np.int64), [len(c) for c in chosen])
@@ -161,15 +168,15 @@ def repeated(rows: DataFrame, bucket: str) -> DataFrame:
 
 
 def by_text(rows: DataFrame) -> DataFrame:
-    """Ranges of each text, at most as many as it has bytes."""
-    return rows.groupBy("text_key").agg(F.collect_set(F.struct("bucket", "first", "last")).alias("ranges"))
+    """First and last starts of each text's stretches, at most as many as it has bytes."""
+    return (rows.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("r"))
+            .select("text_key", F.col("r.first").alias("first"), F.col("r.last").alias("last")))
 
 
 def repeated_starts(docs: DataFrame, text: str = "text") -> DataFrame:
     """(``text_key``, ``starts``): starts of repeated passages that cover all repeated bytes."""
     keyed = docs.select(text_key(F.col(text)).alias("text_key"), F.col(text).alias("text"))
-    cut = staged(keyed.select("text_key", F.explode(F.pandas_udf(stretch_ranges, RANGES)("text")).alias("s")).select("text_key", "s.*"),
-                 "repeated_passages")
+    cut = staged(keyed.mapInArrow(cut_stretches, "text_key long, bucket long, first int, last int"), "repeated_passages")
     shared = staged(repeated(cut, "bucket"), "repeated_passages")
     texts = staged(keyed.join(by_text(shared), "text_key"), "repeated_passages")
 
@@ -180,7 +187,7 @@ def repeated_starts(docs: DataFrame, text: str = "text") -> DataFrame:
     open_buckets = shared.join(settled.select("text_key", "first").distinct(), ["text_key", "first"], "left_anti") \
         .select("bucket").distinct()
     undecided = by_text(shared.join(open_buckets, "bucket", "left_semi"))
-    inner = repeated_places(texts.drop("ranges").join(undecided, "text_key"), range_starts)
+    inner = repeated_places(texts.drop("first", "last").join(undecided, "text_key"), range_starts)
     return ends.union(inner).groupBy("text_key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
