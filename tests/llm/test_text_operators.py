@@ -132,7 +132,7 @@ def test_repeated_passages_match_a_direct_search(spark, odd_texts):
     for b in raw:
         for i in range(len(b) - size + 1):
             seen[b[i:i + size]] = seen.get(b[i:i + size], 0) + 1
-    got = {r["doc_id"]: r for r in repeated_passages.remove_repeated(docs_frame(spark, odd_texts).drop("n_words")).collect()}
+    got = {r["doc_id"]: r for r in repeated_passages.remove_repeated(docs_frame(spark, odd_texts).withColumn("starts", F.lit(1))).collect()}
     for k, b in enumerate(raw):
         gone = {j for i in range(len(b) - size + 1) if seen[b[i:i + size]] > 1 for j in range(i, i + size)}
         assert bytes(got[k]["kept"]) == bytes(x for j, x in enumerate(b) if j not in gone)
@@ -172,11 +172,11 @@ def test_classifiers_on_held_out_texts(spark):
     texts = [" ".join("".join(rng.choices("abcde" if lang == "xx" else "vwxyz", k=4)) for _ in range(30)) for lang in langs]
     docs = docs_frame(spark, [*texts, None, "123"], [*langs, None, "xx"])
     model = language.train_language_model(docs.where("doc_id < 200"))
-    got = {r["doc_id"]: r for r in language.identify_language(docs.drop("score"), model).collect()}
+    got = {r["doc_id"]: r for r in language.identify_language(docs, model).collect()}
     assert sum(got[k]["lang_pred"] == langs[k] for k in range(200, 300)) >= 98
     assert got[300]["lang_pred"] == got[301]["lang_pred"] == "und" and got[300]["rejected"]
     labels = spark.createDataFrame([(k, int(k % 2)) for k in range(200)], "doc_id long, toxic int")
-    marked = docs.drop("score").withColumn("text", F.when(F.col("doc_id") % 2 == 1, F.concat("text", F.lit(" nastyword"))).otherwise(F.col("text")))
+    marked = docs.withColumn("text", F.when(F.col("doc_id") % 2 == 1, F.concat("text", F.lit(" nastyword"))).otherwise(F.col("text")))
     scores = toxicity.score_toxicity(marked, toxicity.train_toxicity_model(marked, labels)).collect()
     assert sum((r["score"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in scores if 200 <= r["doc_id"] < 300) >= 98
 
@@ -198,3 +198,13 @@ def test_nearly_even_sources_are_read_once(spark):
     assert mixed.count() == mixed.select("doc_id").distinct().count() == 3000
     shares = spark.createDataFrame([(0.7,), (0.2,), (0.1,)], "share double")
     assert 0 < mixing.mixing_exponent(shares, evenness=0.92) < 1
+
+
+def test_long_keys_show_where_other_secrets_stand(spark):
+    # All keys are made up for the test.
+    keys = [f"{k:02d}" + "0a1b2c3d4e" * 3 for k in range(9)]
+    texts = [f"{' '.join(words(k, 3))} secret is {key} {' '.join(words(k + 50, 3))}" for k, key in enumerate(keys)]
+    texts += ["now secret is hunter-two", f"build {'f0' * 20} done"]
+    got = {r["doc_id"]: [s["value"] for s in r["context"]]
+           for r in personal_data.find_personal_data(docs_frame(spark, texts)).collect()}
+    assert got == {**{k: [key] for k, key in enumerate(keys)}, 9: ["hunter-two"], 10: []}
