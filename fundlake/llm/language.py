@@ -122,7 +122,7 @@ def train_language_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         return pd.Series([np.minimum(row, 65535).astype(np.uint16).tobytes()
                           for part in in_batches(texts, rows=BATCH_TEXTS) for row in piece_counts(part)])
 
-    rows = (docs.select(F.col(doc_id).alias("doc_id"), F.lower(text).alias("text")).dropna()
+    rows = (docs.where(F.col(lang).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.lower(text).alias("text")).dropna()
             .join(F.broadcast(chosen), "doc_id").select("label", count("text").alias("counts")).toPandas())
     counts = np.frombuffer(b"".join(rows["counts"]), np.uint16).reshape(-1, BUCKETS)
     return fit_language_model(counts, list(rows["label"]))
