@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from fundlake.llm.tables import staged
 
-MAX_ROUNDS = 60
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(``node``, ``component``) for all nodes of the pairs (``a``, ``b``).
@@ -23,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return done, tuple(done.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
     current, mark = linked(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         both = current.union(current.select("b", "a")).toDF("u", "v")
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))
@@ -35,4 +33,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if mark == last:
             roots = current.select("b").distinct()
             return current.toDF("node", "component").union(roots.select("b", "b"))
-    raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
