@@ -111,12 +111,27 @@ def starts_by_text(keys: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"text_key": found, "starts": pd.Series(parts, dtype=object)})
 
 
-def repeated_places(texts: DataFrame, places: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """(``text_key``, ``starts``): the chosen places whose passage bucket holds several.
+def covering(starts: np.ndarray) -> np.ndarray:
+    """Starts of passages that cover the same bytes as all of ``starts``.
+
+    Of starts next to each other, the outer ones and one in each ``PASSAGE_BYTES`` do.
+    """
+    starts = np.unique(starts)
+    inner = np.zeros(len(starts), bool)
+    inner[1:-1] = starts[2:] - starts[:-2] == 2
+    return starts[~inner | (starts % PASSAGE_BYTES == 0)]
+
+
+def repeated_places(texts: DataFrame, places: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                    needed: Callable[[np.ndarray], np.ndarray] = np.unique) -> DataFrame:
+    """(``text_key``, ``start``): the chosen places whose passage bucket holds several.
+
+    Of those that a text repeats within its batch, only the ``needed`` ones are returned.
 
     A batch of texts sorts its passage buckets and settles those that it has twice; of each
-    it passes on one, packed with its neighbours in sorting order.  The order is cut into
-    parts of about ``PART_PLACES``, and one task sorts each part.
+    it passes on one.  The buckets are cut into parts of about ``PART_PLACES``, and one task
+    sorts each part.  Places travel once, in the order of their texts, in which keys and
+    starts compress well; settled ones go along, dealt evenly over the parts.
     """
     size = F.aggregate(F.arrays_zip("first", "last"), F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
     parts = 1 + int(texts.agg(F.sum(size.cast("long"))).first()[0] or 0) // PART_PLACES
@@ -129,30 +144,35 @@ def repeated_places(texts: DataFrame, places: Callable[[np.ndarray, np.ndarray],
             keys = np.repeat(batch["text_key"].to_numpy(np.int64), [len(c) for c in chosen])
             starts = np.concatenate([*chosen, []]).astype(np.int32)
             order = np.argsort(strings)
-            several, first = runs(strings[order])
-            own = starts_by_text(keys[order[several]], starts[order[several]])
-            yield own.assign(part=-1, strings=None, keys=None, several=None)
-            order, several = order[first], several[first]
-            cuts = np.searchsorted((strings[order] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
-            rows = [(k, starts[order[i:j]], strings[order[i:j]].tobytes(), keys[order[i:j]].tobytes(), several[i:j].tobytes())
-                    for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
+            several, first = np.empty((2, len(strings)), bool)
+            several[order], first[order] = runs(strings[order])
+            own = starts_by_text(keys[several], starts[several])
+            own["starts"] = own["starts"].map(needed)
+            yield own.assign(part=np.arange(len(own)) % parts, strings=None, keys=None, several=None)
+            sent = np.flatnonzero(first)
+            part = (strings[sent] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            order = np.argsort(part, kind="stable")
+            sent, cuts = sent[order], np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+            rows = [(k, starts[at], strings[at].tobytes(), keys[at].tobytes(), several[at].tobytes())
+                    for k, at in enumerate(sent[i:j] for i, j in zip(cuts[:-1], cuts[1:])) if len(at)]
             yield pd.DataFrame(rows, columns=["part", "starts", "strings", "keys", "several"],
                                dtype=object).assign(text_key=0)
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        settled = rows["strings"].isna()
+        own, rows = rows[settled], rows[~settled]
         strings = np.frombuffer(b"".join(rows["strings"]), np.uint64)
         keys = np.frombuffer(b"".join(rows["keys"]), np.int64)
         known = np.frombuffer(b"".join(rows["several"]), bool)
-        starts, order = np.concatenate(list(rows["starts"])), np.argsort(strings)
+        starts, order = np.concatenate([*rows["starts"], []]).astype(np.int32), np.argsort(strings)
         met = order[runs(strings[order])[0]]
         met = met[~known[met]]
-        return starts_by_text(keys[met], starts[met])
+        return pd.DataFrame({"text_key": np.append(np.repeat(own["text_key"].to_numpy(np.int64), own["starts"].map(len)), keys[met]),
+                             "start": np.concatenate([*own["starts"], starts[met]])})
 
-    dealt = staged(texts.mapInPandas(
-        deal, "text_key long, starts array<int>, part int, strings binary, keys binary, several binary"),
-        "repeated_passages")
-    across = dealt.where("part >= 0").groupBy("part").applyInPandas(settle, "text_key long, starts array<int>")
-    return staged(dealt.where("part < 0").select("text_key", "starts").union(across), "repeated_passages")
+    dealt = texts.mapInPandas(
+        deal, "text_key long, starts array<int>, part int, strings binary, keys binary, several binary")
+    return staged(dealt.groupBy("part").applyInPandas(settle, "text_key long, start int"), "repeated_passages")
 
 
 def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,14 +201,15 @@ def repeated_starts(docs: DataFrame, text: str = "text") -> DataFrame:
     texts = staged(keyed.join(by_text(shared), "text_key"), "repeated_passages")
 
     ends = repeated_places(texts, range_ends)
-    end = ends.select("text_key", F.explode("starts").alias("start")).distinct()
+    end = ends.distinct()
     settled = (shared.join(end.withColumnRenamed("start", "first"), ["text_key", "first"], "left_semi")
                .join(end.withColumnRenamed("start", "last"), ["text_key", "last"], "left_semi"))
     open_buckets = shared.join(settled.select("text_key", "first").distinct(), ["text_key", "first"], "left_anti") \
         .select("bucket").distinct()
     undecided = by_text(shared.join(open_buckets, "bucket", "left_semi"))
-    inner = repeated_places(texts.drop("first", "last").join(undecided, "text_key"), range_starts)
-    return ends.union(inner).groupBy("text_key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    open_texts = staged(texts.drop("first", "last").join(undecided, "text_key"), "repeated_passages")
+    inner = repeated_places(open_texts, range_starts, covering)
+    return ends.union(inner).groupBy("text_key").agg(F.collect_list("start").alias("starts"))
 
 
 def text_key(text: Column) -> Column:

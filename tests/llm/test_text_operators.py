@@ -23,6 +23,7 @@ from fundlake.llm import (
     toxicity,
     url_filter,
 )
+from fundlake.llm.tables import SHUFFLE_CLEANUP, staged
 
 DOCS = "doc_id long, text string, lang string, source string, n_words int, score string"
 
@@ -138,6 +139,26 @@ def test_repeated_passages_match_a_direct_search(spark, odd_texts):
         assert bytes(got[k]["kept"]) == bytes(x for j, x in enumerate(b) if j not in gone)
 
 
+def test_passages_repeated_over_long_runs_are_removed_whole(spark):
+    shared = " ".join(words(3, 400))
+    texts = [f"{' '.join(words(10 + k, 30))} {shared[k:]} {' '.join(words(20 + k, 30))}" for k in range(3)]
+    rows = repeated_passages.remove_repeated(docs_frame(spark, texts)).collect()
+    assert all(r["n_spans"] == 1 and r["n_removed"] >= len(shared) - r["doc_id"] for r in rows)
+
+
+def test_staged_rows_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        names = {files.apply(k).getName() for k in range(files.size())}
+        return {n for n in names if n.startswith("shuffle_")}
+
+    before, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP)
+    rows = staged(spark.range(1000).repartition(4, "id"), "test")
+    assert shuffle_files() <= before
+    assert rows.count() == 1000
+    assert spark.conf.get(SHUFFLE_CLEANUP) == setting
+
+
 def test_personal_data_formats(spark):
     text = "é a.b@c.example d 1.2.3.4 999.1.1.1 x 4111 1111 1111 1111, 4111111111111112 x +1 (555) 555-0100."
     row = personal_data.find_personal_data(docs_frame(spark, [text, None])).where("doc_id = 0").first()
