@@ -220,9 +220,10 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     located = staged(mark_fixed_formats(docs.select(
         F.col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("text_key"),
         *[fixed_format_spans(whole, kind).alias(kind) for kind in KINDS], whole.alias("marked")), "marked"), "personal_data")
-    found = (find_by_context(located, min_score=min_score)
-             .groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"))
-             .agg(F.array_sort(F.collect_list("at")).alias("numbers")))
+    # Once written, the places have a known size; while they are few, the texts stay where they are.
+    found = staged(find_by_context(located, min_score=min_score)
+                   .groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"))
+                   .agg(F.array_sort(F.collect_list("at")).alias("numbers")), "personal_data")
     pieces = F.when(F.col("numbers").isNotNull(), F.regexp_extract_all("marked", F.lit(r"\s*+\S++"), F.lit(0)))
     return (located.join(found, F.col("doc_id").eqNullSafe(F.col("found_id"))
                          & (F.col("text_key") == F.col("found_key")), "left")

@@ -168,6 +168,20 @@ def test_personal_data_formats(spark):
     assert all(text[s["start"]:s["end"]] == s["value"] for k in personal_data.KINDS for s in row[k])
 
 
+def test_few_places_of_personal_data_do_not_move_the_texts(spark):
+    # The tokens are made up for the test.
+    docs = docs_frame(spark, [f"note {k} my token = {k:040x} end of the row{k}" for k in range(40)])
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "5000")
+    try:
+        found = personal_data.find_personal_data(docs)
+        assert all(len(r["context"]) == 1 for r in found.collect())
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_personal_data_found_by_context(spark):
     # All addresses and names here are made up for the test.
     texts = [f"{' '.join(words(k, 3))} write to user{k}@mail.example, {' '.join(words(k + 50, 3))}" for k in range(9)]
