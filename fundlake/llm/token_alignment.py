@@ -47,10 +47,12 @@ from fundlake.llm.tables import read_table, staged
 #: Id pairs whose counts every task holds; 16 bytes each.
 TABLE_PAIRS = 1 << 20
 #: Words whose tokens a worker remembers; words, characters and tokens that it handles together.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 200_000
 WORDS_AT_ONCE = 10_000
 BATCH_CHARS = 2_000_000
-BATCH_TOKENS = 1_000_000
+BATCH_TOKENS = 300_000
+#: Texts, or their token lists, that a worker gets at once.
+BATCH_TEXTS = 1_000
 
 #: A word with the white space before it; the next one starts at a space after a visible character.
 WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
@@ -91,6 +93,7 @@ class TokenizerPair:
         self.names = np.array([f"{k}{mark}" for k in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|,;"], object)
         self.by_word = not any(re.search("[^▁]▁", p) for p in pieces)
         self.known: dict[str, bytes] = {}
+        self.met_again: set[str] = set()
 
     def align(self, texts: list[str]) -> dict[str, bytes]:
         """The groups of distinct texts that start with a space, as 32-bit codes.
@@ -132,13 +135,19 @@ class TokenizerPair:
         cuts = (4 * (upto_a + upto_b)).tolist()
         return {text: raw[i:j] for text, i, j in zip(texts, [0, *cuts], cuts)}
 
+    def forget(self) -> None:
+        self.known, self.met_again = {}, set()
+
     def align_all(self, texts: list[str | None]) -> list[bytes]:
         """Like :meth:`align` for any texts, word by word; texts without tokens have no codes."""
         words = [WORD.findall(" " + t) if t and self.by_word else [" " + t] if t else [] for t in texts]
         used = set().union(*words)
         new = list(used - self.known.keys())
+        self.met_again |= used & self.known.keys()
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {w: self.known[w] for w in used if w in self.known}
+            # Most words of a corpus occur once; those met again are worth their memory.
+            kept = self.met_again if len(self.met_again) <= KNOWN_WORDS // 2 else used & self.known.keys()
+            self.known, self.met_again = {w: self.known[w] for w in kept}, set()
         for k in range(0, len(new), WORDS_AT_ONCE):
             self.known |= self.align(new[k:k + WORDS_AT_ONCE])
         found = []
@@ -230,7 +239,7 @@ def pair_counts(tokens: DataFrame, files: tuple[str, str]) -> DataFrame:
     """``pair`` and the number of its ``links`` in the whole corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(*files)
-        pair.known.clear()  # all texts are tokenized by now
+        pair.forget()  # all texts are tokenized by now
         for batch in token_batches(batches):
             found, n = np.unique(batch_links(batch, pair)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["pair", "links"])
@@ -252,8 +261,9 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, doc
     """For each text: numbers of tokens, groups and links, how many links are the most
     frequent ones of their B id (``n_best``), the sum of their counts, and the groups' digest."""
     spark, files = docs.sparkSession, (byte_level_file, piece_file)
-    tokens = staged(tokenized(docs, files, doc_id, text).withColumn("row", F.monotonically_increasing_id()), "token_ids")
-    counts = staged(pair_counts(tokens, files), "token_pairs")
+    tokens = staged(tokenized(docs, files, doc_id, text).withColumn("row", F.monotonically_increasing_id()),
+                    "token_ids", BATCH_TEXTS)
+    counts = staged(pair_counts(tokens, files), "token_pairs", BATCH_TEXTS)
     # At most one row for each id of B, and at most table_pairs pairs.
     best = counts.groupBy(F.shiftright("pair", 32).alias("b")).agg(F.max("links").alias("most")).toPandas()
     table = frequent_pairs(counts, table_pairs).toPandas().sort_values("pair")
@@ -280,7 +290,7 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, doc
     schema = T.StructType([tokens.schema["row"], *(tokens.schema[c] for c in ("doc_id", "n_groups", "groups_sha256")),
                            *(T.StructField(c, T.LongType()) for c in ("n_a", "n_b", "n_best", "count_sum")),
                            T.StructField("rest", T.ArrayType(T.LongType()))])
-    looked_up = staged(tokens.mapInArrow(run, schema), "token_links")
+    looked_up = staged(tokens.mapInArrow(run, schema), "token_links", BATCH_TEXTS)
     rest = (looked_up.select("row", F.explode("rest").alias("pair")).groupBy("row", "pair").agg(F.count("*").alias("n"))
             .join(counts, "pair")
             .join(F.broadcast(spark.createDataFrame(best.astype("int64"), "b long, most long")),

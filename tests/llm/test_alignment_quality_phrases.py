@@ -54,6 +54,17 @@ def test_alignment_equals_direct_computation(docs, table_pairs):
     assert token_alignment.align_tokenizers(docs.limit(0), *files).count() == 0
 
 
+def test_worker_forgets_words_that_occur_once(monkeypatch):
+    monkeypatch.setattr(token_alignment, "KNOWN_WORDS", 50)
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = token_alignment.TokenizerPair(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    texts = [["the fund"], ["the fund"], *([" ".join(f"w{k}x{n}" for n in range(20))] for k in range(4))]
+    found = [pair.align_all(t)[0] for t in texts]
+    assert " the" in pair.known and " w0x0" not in pair.known and len(pair.known) <= 50
+    pair.forget()
+    assert [pair.align_all(t)[0] for t in texts] == found
+
+
 def test_phrase_counts_equal_direct_computation(spark):
     rng = np.random.default_rng(1)
     words = ["New", "york", "city", "a,", "b.", "the\t", "of\n", "É"]
