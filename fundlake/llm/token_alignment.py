@@ -1,10 +1,9 @@
 """Which tokens of one tokenizer cover the same bytes as which tokens of another.
 
 Every text, with a space before it, is tokenized by a byte-level BPE (A) and by a
-sentencepiece model with byte fallback (B).  The spans that both libraries report are coarse
-cuts: A counts characters, so tokens that share a character report the same span, and B
-reports a whole character at the last of its byte tokens.  Texts of ASCII characters need no
-more; elsewhere the decoded bytes of the tokens give the exact cuts.
+sentencepiece model with byte fallback (B).  The decoded bytes of the tokens spell the text, so
+their lengths give the exact cuts.  (The spans that both libraries can report count characters,
+which several tokens can share, and cost more than the ids.)
 
 * A *group* is the shortest run of bytes at whose ends both tokenizers end a token.
 * A *link* is a pair of an A token and a B token that share a byte.
@@ -111,21 +110,21 @@ class TokenizerPair:
         raw = "".join(texts).encode()
         text_ends = np.cumsum([len(t) for t in texts])
         byte_at = np.append(np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80), len(raw))
-
-        in_a = self.a.encode_batch(runs, add_special_tokens=False)
-        in_b = self.b.encode([t[1:] for t in texts], return_type="offset_mapping", num_threads=1)
-        a = np.array([k for e in in_a for k in e.ids], np.int32)
-        b = np.array([k for e in in_b for k in e["ids"]], np.int32)
-        ends_a = exact_ends([e.offsets for e in in_a], np.cumsum([0, *map(len, runs[:-1])]), byte_at, self.a_sizes[a])
-        ends_b = exact_ends([e["offsets"] for e in in_b], np.concatenate([[0], text_ends[:-1]]) + 1, byte_at, self.b_sizes[b])
-        upto_a = np.searchsorted(ends_a, byte_at[text_ends], side="right")
-        upto_b = np.searchsorted(ends_b, byte_at[text_ends], side="right")
-        same = (b"".join(map(self.a_bytes.__getitem__, a)) == raw == b"".join(map(self.b_bytes.__getitem__, b))
-                and (ends_a[upto_a - 1] == byte_at[text_ends]).all() and (ends_b[upto_b - 1] == byte_at[text_ends]).all())
+        text_ends = byte_at[text_ends]
+
+        in_a = self.a.encode_batch_fast(runs, add_special_tokens=False)
+        in_b = self.b.encode([t[1:] for t in texts], out_type=int, num_threads=1)
+        in_order_a, in_order_b = list(chain.from_iterable(e.ids for e in in_a)), list(chain.from_iterable(in_b))
+        a, b = np.array(in_order_a, np.int32), np.array(in_order_b, np.int32)
+        ends_a, ends_b = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        upto_a = np.searchsorted(ends_a, text_ends, side="right")
+        upto_b = np.searchsorted(ends_b, text_ends, side="right")
+        same = (b"".join(map(self.a_bytes.__getitem__, in_order_a)) == raw == b"".join(map(self.b_bytes.__getitem__, in_order_b))
+                and (ends_a[upto_a - 1] == text_ends).all() and (ends_b[upto_b - 1] == text_ends).all())
         if not same:
-            each = self.a.encode_batch(texts, add_special_tokens=False)
+            each = self.a.encode_batch_fast(texts, add_special_tokens=False)
             changed = {t for t, x, y in zip(texts, each, in_b)
-                       if not b"".join(self.a_bytes[k] for k in x.ids) == t.encode() == b"".join(self.b_bytes[k] for k in y["ids"])}
+                       if not b"".join(self.a_bytes[k] for k in x.ids) == t.encode() == b"".join(self.b_bytes[k] for k in y)}
             return self.align([t for t in texts if t not in changed]) | dict.fromkeys(changed, NOT_SPELLED)
 
         common = np.intersect1d(ends_a, ends_b, assume_unique=True)
@@ -159,18 +158,6 @@ class TokenizerPair:
         return found
 
 
-def exact_ends(spans: list[list[tuple[int, int]]], starts: np.ndarray, byte_at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Where tokens end, in bytes of the joined texts.
-
-    ``spans`` are in characters of each text; text k starts at character ``starts[k]``.  A
-    token with fewer or more bytes than its span shares characters with its neighbours, and
-    its end comes from the decoded bytes, whose ``sizes`` are given.
-    """
-    flat = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64).reshape(-1, 2)
-    coarse = byte_at[np.minimum(flat + np.repeat(starts, [len(s) for s in spans])[:, None], len(byte_at) - 1)]
-    return np.where(coarse[:, 1] - coarse[:, 0] == sizes, coarse[:, 1], np.cumsum(sizes))
-
-
 @lru_cache(maxsize=1)
 def tokenizer_pair(byte_level_file: str, piece_file: str) -> TokenizerPair:
     """Loaded once in each worker process."""
