@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from fundlake.plans.funds import ingest_fund_reports
 from fundlake.schemas import RAW
-from fundlake.streaming.fund_monthly import read_fund_monthly, update_fund_monthly
+from fundlake.streaming.fund_monthly import month_carry, read_fund_monthly, update_fund_monthly
 
 
 def lines(spark, *rows):
@@ -27,3 +28,10 @@ def test_batches_without_usable_lines(spark, scratch_dir):
     assert read_fund_monthly(spark, out, 2).count() == 1
     row = read_fund_monthly(spark, out, 3).first()
     assert row.month_start == dt.date(2021, 1, 1) and abs(row.monthly_return - 0.5) < 1e-12
+
+
+def test_last_share_values_come_from_typed_lines(spark):
+    typed = ingest_fund_reports(lines(spark, ("2021-01-05", "3", 1), ("2021-01-04", "2", 2), ("2021-01-05", "N/D", 3),
+                                      ("2021-02-01", "N/D", 4)))
+    assert {tuple(r) for r in month_carry(typed).collect()} == {
+        ("1", dt.date(2021, 1, 1), 3.0), ("1", dt.date(2021, 2, 1), None)}
