@@ -117,6 +117,17 @@ def test_dashboard_reads_layer_files_where_there_is_no_warehouse(spark, separate
     assert got["overview_kpis"] == 1 and got["monthly_flows_long"] == 4
 
 
+def test_mart_reader_uses_layer_files_where_there_is_no_warehouse(spark, separate_executors, monkeypatch):
+    day = dt.date(2021, 1, 1)
+    values = {"month_start": day, "fund_cnpj": "1", "monthly_return": 0.5}
+    schema = MARTS["gold_public_funds_monthly"]
+    mart = spark.createDataFrame([tuple(values.get(c) for c in schema.names)], schema)
+    monkeypatch.setattr(jobs, "_gold_tables", lambda *_: {"gold_public_funds_monthly": mart})
+    got = jobs.mart_reader(spark, "unused")
+    assert got.columns == schema.names
+    assert [(r.month_start, r.fund_cnpj, r.monthly_return) for r in got.collect()] == [(day, "1", 0.5)]
+
+
 def test_embedded_warehouse_needs_one_process_and_a_local_folder(spark, monkeypatch):
     for folder in ["/runs/1", "file:/runs/1", "file:///runs/1"]:
         assert jobs.warehouse_url(spark, folder) == "jdbc:derby:/runs/1/warehouse;create=true"
